@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime broadcast of
@@ -32,12 +34,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint directory). Jobs that
-    keep state between runs (streams, upserts, quarantine tables) write below it.
+    keep state between runs (streams, upserts, quarantine tables) write below it. Only a
+    local-mode session without the setting gets a fresh folder of its own; on a cluster the
+    setting is required, since a machine-local folder is not shared by the executors.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        value = tempfile.mkdtemp(prefix="plateflow-state-")
+        spark.conf.set("spark.checkpoint.dir", value)
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def state_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a stateful job, below the checkpoint folder."""
+    import uuid
+    return f"{checkpoint_dir(spark)}/{job}/{uuid.uuid4().hex}"
