@@ -8,9 +8,12 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from plateflow.plans import grids, inventory, labels, multiplex
+    from plateflow.plans import (cohort, dna, elisa, grids, inventory, labels, multiplex,
+                                 quality, reports)
+    from plateflow.streaming import ingest, report, upsert
 
     out: dict[str, str] = {}
-    for module in (grids, inventory, labels, multiplex):
+    for module in (grids, labels, inventory, multiplex, quality, elisa, dna, reports, cohort,
+                   ingest, report, upsert):
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out
