@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from plateflow.operators import linear, loess
 from plateflow.operators.standards import labelled_standards as _labelled_standards
 from plateflow.operators.standards import labelled_unknowns as _labelled_unknowns
+from plateflow.plans import sqlparts as Q
 from plateflow.plans.common import plate_wells
 
 KEYS = ("plate_id", "read")
@@ -104,3 +105,59 @@ def replicate_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.avg("od").alias("mean"), F.stddev_samp("od").alias("sd"))
             .withColumn("sd", F.when(F.col("n_read") >= 2, F.col("sd")))
             .withColumn("cv", F.when(F.col("mean") != 0, F.try_divide(F.col("sd"), F.col("mean")))))
+
+
+# DuckDB reference SQL: what each job above returns, stated over the raw tables.
+
+LABELLED_STANDARDS_SQL = f"""
+WITH {Q.LABELLED}
+SELECT plate_id, "read", pos, standard, concentration, od FROM lstd
+WHERE standard IS NOT NULL AND concentration IS NOT NULL AND od IS NOT NULL"""
+
+LABELLED_UNKNOWNS_SQL = f"""
+WITH {Q.LABELLED}
+SELECT plate_id, "read", pos, sample, od FROM lunk"""
+
+LINEAR_FIT_SQL = f"""
+WITH {Q.LABELLED}
+SELECT plate_id, "read", slope, intercept, n FROM lfit"""
+
+LINEAR_QUANTIFY_SQL = f"""
+WITH {Q.LABELLED}
+SELECT plate_id, "read", pos, sample, od, concentration FROM lpred"""
+
+DUAL_READ_BY_WELL_SQL = f"""
+WITH {Q.LABELLED},
+t AS (SELECT * FROM lpred WHERE "read" = 'TOP'),
+b AS (SELECT * FROM lpred WHERE "read" = 'BOTTOM')
+SELECT coalesce(t.plate_id, b.plate_id) AS plate_id, coalesce(t.pos, b.pos) AS pos,
+       coalesce(t.sample, b.sample) AS sample, t.concentration AS top,
+       b.concentration AS bottom, (t.concentration + b.concentration) / 2 AS concentration
+FROM t FULL JOIN b ON b.plate_id = t.plate_id AND b.pos = t.pos"""
+
+DUAL_READ_DNA_QUANTIFY_SQL = f"""
+WITH {Q.LABELLED},
+t AS (SELECT * FROM lpred WHERE "read" = 'TOP'),
+b AS (SELECT * FROM lpred WHERE "read" = 'BOTTOM')
+SELECT coalesce(t.plate_id, b.plate_id) AS plate_id,
+       CASE WHEN t.plate_id IS NOT NULL THEN t.sample ELSE b.sample END AS sample,
+       (t.concentration + b.concentration) / 2 AS concentration
+FROM t FULL JOIN b ON b.plate_id = t.plate_id AND b.sample IS NOT DISTINCT FROM t.sample"""
+
+REPLICATE_CV_SQL = f"""
+WITH {Q.WELLS},
+g AS (
+  SELECT plate_id, "read", sample, count(*) AS n, count(od) AS n_read, avg(od) AS mean,
+         CASE WHEN count(od) >= 2 THEN stddev_samp(od) END AS sd
+  FROM wells WHERE sample IS NOT NULL GROUP BY plate_id, "read", sample)
+SELECT *, CASE WHEN mean <> 0 THEN sd / mean END AS cv FROM g"""
+
+REFERENCE_SQL = {
+    "labelled_standards": LABELLED_STANDARDS_SQL,
+    "labelled_unknowns": LABELLED_UNKNOWNS_SQL,
+    "linear_fit": LINEAR_FIT_SQL,
+    "linear_quantify": LINEAR_QUANTIFY_SQL,
+    "dual_read_by_well": DUAL_READ_BY_WELL_SQL,
+    "dual_read_dna_quantify": DUAL_READ_DNA_QUANTIFY_SQL,
+    "replicate_cv": REPLICATE_CV_SQL,
+}

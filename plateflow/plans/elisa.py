@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plateflow.functions.files import is_lock_file, utc_month
 from plateflow.operators import blanks, linear, logistic
 from plateflow.operators.standards import dilution_series_levels as series_levels
+from plateflow.plans import sqlparts as Q
 from plateflow.plans.common import (plate_config, plate_wells, singleplex_corrected,
                                     singleplex_standards, singleplex_unknowns)
 
@@ -136,3 +137,95 @@ def fit_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("plates"), F.count("status").alias("fitted"),
                  F.count(F.when(F.col("status") == logistic.CONVERGED, 1)).alias("converged"),
                  F.count(F.when(F.col("status") == logistic.FAILED, 1)).alias("failed")))
+
+
+# DuckDB reference SQL: what each job above returns, stated over the raw tables.
+
+BLANK_MEANS_SQL = f"""
+WITH {Q.CORRECTED}
+SELECT plate_id, "read", n_blanks, blank FROM blanks"""
+
+BLANK_CORRECTION_SQL = f"""
+WITH {Q.CORRECTED}
+SELECT plate_id, "read", pos, well, sample, od FROM corrected"""
+
+BLANK_TREND_SQL = f"""
+WITH {Q.WELLS},
+sp AS (
+  SELECT w.* FROM wells w JOIN assay_plates p ON p.plate_id = w.plate_id
+  WHERE p.assay = 'singleplex' AND w."read" = 'OD'),
+per_plate AS (
+  SELECT plate_id,
+         CASE WHEN count(CASE WHEN contains(sample, 'BLANK') THEN 1 END) > 0
+               AND count(CASE WHEN contains(sample, 'BLANK') THEN od END)
+                   = count(CASE WHEN contains(sample, 'BLANK') THEN 1 END)
+              THEN avg(CASE WHEN contains(sample, 'BLANK') THEN od END) END AS blank
+  FROM sp GROUP BY plate_id)
+SELECT CAST(date_trunc('month', p.run_at) AS DATE) AS month, count(*) AS plates,
+       count(b.blank) AS with_blank, avg(b.blank) AS mean_blank, min(b.blank) AS min_blank,
+       max(b.blank) AS max_blank
+FROM per_plate b JOIN assay_plates p ON p.plate_id = b.plate_id
+GROUP BY 1"""
+
+DILUTION_SERIES_LEVELS_SQL = """
+SELECT plate_id, CAST(k AS INTEGER) AS level, 'S' || k AS label,
+       start_conc / pow(standard_dilution, k - 1) AS conc
+FROM assay_plates, range(1, 9) t(k)
+WHERE start_conc IS NOT NULL AND standard_dilution IS NOT NULL"""
+
+DILUTION_STANDARDS_SQL = f"""
+WITH {Q.SERIES}
+SELECT plate_id, sample, level, wells, od, conc, n FROM standards"""
+
+SERIES_UNKNOWNS_SQL = f"""
+WITH {Q.SERIES}
+SELECT plate_id, pos, well, sample, od FROM unknowns"""
+
+ELISA_LINEAR_QUANTIFY_SQL = f"""
+WITH {Q.SERIES},
+fit AS (
+  SELECT plate_id,
+         CASE WHEN count(DISTINCT od) >= 2 THEN regr_slope(conc, od) END AS slope,
+         CASE WHEN count(DISTINCT od) >= 2 THEN regr_intercept(conc, od) END AS intercept
+  FROM standards WHERE od IS NOT NULL AND conc IS NOT NULL GROUP BY plate_id)
+SELECT u.plate_id, u.pos, u.well, u.sample, u.od, f.intercept + f.slope * u.od AS conc
+FROM unknowns u LEFT JOIN fit f ON f.plate_id = u.plate_id"""
+
+LOGISTIC_START_VALUES_SQL = f"""
+WITH {Q.SERIES},
+lv AS (SELECT * FROM standards WHERE od IS NOT NULL AND conc IS NOT NULL),
+agg AS (
+  SELECT plate_id, min(od) AS a0, max(od) AS d0,
+         arg_min(od, sample) AS first_od, arg_min(conc, sample) AS first_conc,
+         arg_max(od, sample) AS last_od, arg_max(conc, sample) AS last_conc
+  FROM lv GROUP BY plate_id),
+ranked AS (
+  SELECT lv.plate_id, lv.conc,
+         row_number() OVER (PARTITION BY lv.plate_id
+                            ORDER BY abs(lv.od - (a.d0 - a.a0) / 2), lv.sample) AS rk
+  FROM lv JOIN agg a ON a.plate_id = lv.plate_id)
+SELECT a.plate_id, a.a0,
+       CASE WHEN a.last_conc <> a.first_conc
+            THEN sign((a.last_od - a.first_od) / (a.last_conc - a.first_conc)) END AS b0,
+       r.conc AS c0, a.d0, 1.0 AS e0
+FROM agg a JOIN ranked r ON r.plate_id = a.plate_id AND r.rk = 1"""
+
+RANGE_FLAGS_SQL = f"""
+WITH {Q.SERIES},
+span AS (SELECT plate_id, min(od) AS lo, max(od) AS hi FROM standards GROUP BY plate_id)
+SELECT u.plate_id, u.pos, u.sample, u.od, s.lo, s.hi,
+       CASE WHEN u.od IS NULL OR s.lo IS NULL OR s.hi IS NULL THEN NULL
+            WHEN u.od < s.lo THEN 'below' WHEN u.od > s.hi THEN 'above' ELSE 'inside' END AS flag
+FROM unknowns u LEFT JOIN span s ON s.plate_id = u.plate_id"""
+
+REFERENCE_SQL = {
+    "blank_means": BLANK_MEANS_SQL,
+    "blank_correction": BLANK_CORRECTION_SQL,
+    "blank_trend": BLANK_TREND_SQL,
+    "dilution_series_levels": DILUTION_SERIES_LEVELS_SQL,
+    "dilution_standards": DILUTION_STANDARDS_SQL,
+    "series_unknowns": SERIES_UNKNOWNS_SQL,
+    "elisa_linear_quantify": ELISA_LINEAR_QUANTIFY_SQL,
+    "logistic_start_values": LOGISTIC_START_VALUES_SQL,
+    "range_flags": RANGE_FLAGS_SQL,
+}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.files import is_lock_file, output_name, roster_size, utc_month
 from plateflow.operators.reports import roster
+from plateflow.plans import sqlparts as Q
 from plateflow.plans.common import plate_config, workbooks
 from plateflow.sources import tables
 
@@ -54,3 +55,54 @@ def late_arrivals(spark: SparkSession, tables_dir: str, lag_days: int = LATE_LAG
                 .select(F.lit(name).alias("source"), "*"))
 
     return per_plate("plate_reads").unionByName(per_plate("multiplex_results"))
+
+
+# DuckDB reference SQL: what each job above returns, stated over the raw tables.
+
+_BOOKS = f"""
+books AS (
+  SELECT *, {Q.file_name('file_path')} AS file_name,
+         CASE WHEN contains(file_path, 'GT#') THEN 106 ELSE 210 END AS roster_size
+  FROM assay_plates WHERE NOT contains({Q.file_name('file_path')}, '~'))"""
+
+WORKBOOK_CATALOG_SQL = f"""
+WITH {_BOOKS}
+SELECT plate_id, file_name, assay, CAST(roster_size AS INTEGER) AS roster_size,
+       sample_dilution AS factor,
+       CASE WHEN strpos(file_name, '.xlsx') > 0
+            THEN substr(file_name, 1, strpos(file_name, '.xlsx') - 1) || '.csv'
+                 || substr(file_name, strpos(file_name, '.xlsx') + 5)
+            ELSE file_name END AS output_name
+FROM books"""
+
+PLATE_ROSTERS_SQL = f"""
+WITH {_BOOKS}
+SELECT plate_id, CAST(p AS INTEGER) AS patient FROM books, range(1, 211) t(p)
+WHERE p <= roster_size"""
+
+PLATE_INVENTORY_BY_MONTH_SQL = f"""
+WITH f AS (SELECT *, contains({Q.file_name('file_path')}, '~') AS lock FROM assay_plates)
+SELECT CAST(date_trunc('month', run_at) AS DATE) AS month, assay, count(*) AS files,
+       count(*) FILTER (WHERE lock) AS lock_files, count(*) FILTER (WHERE NOT lock) AS plates,
+       count(*) FILTER (WHERE NOT lock AND contains(file_path, 'GT#')) AS gt_cohort,
+       count(*) FILTER (WHERE NOT lock AND sample_dilution IS NULL) AS no_factor
+FROM f GROUP BY 1, 2"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH r AS (
+  SELECT 'plate_reads' AS source, plate_id, loaded_at FROM (SELECT DISTINCT * FROM plate_reads)
+  UNION ALL
+  SELECT 'multiplex_results', plate_id, loaded_at FROM (SELECT DISTINCT * FROM multiplex_results)),
+j AS (SELECT r.*, r.loaded_at - p.run_at > INTERVAL {LATE_LAG_DAYS} DAY AS late
+      FROM r JOIN assay_plates p ON p.plate_id = r.plate_id)
+SELECT source, plate_id, count(*) FILTER (WHERE late) AS late_rows, count(*) AS "rows",
+       min(loaded_at) FILTER (WHERE late) AS first_late,
+       max(loaded_at) FILTER (WHERE late) AS last_late
+FROM j GROUP BY source, plate_id HAVING count(*) FILTER (WHERE late) > 0"""
+
+REFERENCE_SQL = {
+    "workbook_catalog": WORKBOOK_CATALOG_SQL,
+    "plate_rosters": PLATE_ROSTERS_SQL,
+    "plate_inventory_by_month": PLATE_INVENTORY_BY_MONTH_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.functions.wells import ROW_LETTERS
+from plateflow.plans import sqlparts as Q
 from plateflow.plans.common import workbooks
 from plateflow.sources import sinks, tables
 from plateflow.sources.tables import GRID_COLUMNS
@@ -52,3 +53,50 @@ def reads_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_quarantine(validation: DataFrame, path: str) -> None:
     """Write the groups that failed validation (``ok`` false) to a quarantine table."""
     sinks.write_table(validation.where(~F.col("ok")), path)
+
+
+# DuckDB reference SQL: what each job above returns, stated over the raw tables.
+
+LAYOUT_VALIDATION_SQL = f"""
+WITH lay AS (SELECT DISTINCT * FROM plate_layouts),
+letters AS (
+  SELECT plate_id, upper("row") AS letter, count(*) AS n FROM lay GROUP BY 1, 2),
+per_plate AS (
+  SELECT plate_id,
+         count(*) FILTER (WHERE letter IN ('A','B','C','D','E','F','G','H')) AS n_rows,
+         count(*) FILTER (WHERE letter IN ('A','B','C','D','E','F','G','H') AND n > 1) AS conflicts,
+         coalesce(sum(n) FILTER (WHERE letter NOT IN ('A','B','C','D','E','F','G','H')), 0)
+           AS bad_letters
+  FROM letters GROUP BY plate_id),
+books AS (SELECT plate_id FROM assay_plates WHERE NOT contains({Q.file_name('file_path')}, '~'))
+SELECT b.plate_id, CAST(coalesce(p.n_rows, 0) AS INTEGER) AS n_rows,
+       CAST(coalesce(p.conflicts, 0) AS INTEGER) AS conflicts,
+       CAST(coalesce(p.bad_letters, 0) AS INTEGER) AS bad_letters,
+       coalesce(p.n_rows, 0) = 8 AND coalesce(p.conflicts, 0) = 0
+         AND coalesce(p.bad_letters, 0) = 0 AS ok
+FROM books b LEFT JOIN per_plate p ON p.plate_id = b.plate_id"""
+
+def _cell_count(test: str) -> str:
+    """Cells of a grid row that pass ``test``, a template over the cell's column name."""
+    return " + ".join("CASE WHEN " + test.format(c=f"c{j}") + " THEN 1 ELSE 0 END"
+                      for j in range(1, 13))
+
+READS_VALIDATION_SQL = f"""
+WITH d AS (SELECT *, count(*) AS copies FROM plate_reads GROUP BY ALL)
+SELECT plate_id, "read", sum(copies) AS grid_rows, count(*) AS distinct_rows,
+       count(DISTINCT CASE WHEN upper("row") IN ('A','B','C','D','E','F','G','H')
+                           THEN upper("row") END) AS letters,
+       sum({_cell_count("{c} IS NULL")}) AS nulls,
+       sum({_cell_count(Q.is_nan("{c}"))}) AS nans,
+       sum({_cell_count("{c} < 0")}) AS negatives,
+       count(DISTINCT CASE WHEN upper("row") IN ('A','B','C','D','E','F','G','H')
+                           THEN upper("row") END) = 8
+         AND sum(copies) = count(*)
+         AND sum({_cell_count("{c} IS NULL")}) + sum({_cell_count(Q.is_nan("{c}"))}) = 0
+         AS ok
+FROM d GROUP BY plate_id, "read" """
+
+REFERENCE_SQL = {
+    "layout_validation": LAYOUT_VALIDATION_SQL,
+    "reads_validation": READS_VALIDATION_SQL,
+}

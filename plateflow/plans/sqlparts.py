@@ -16,6 +16,11 @@ DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 CENSORED_RE = r"^([<>])\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
 
 
+def is_nan(x: str) -> str:
+    """NaN test that does not rely on isnan, which DuckDB may fold away using file statistics."""
+    return f"(NOT isfinite({x}) AND NOT isinf({x}))"
+
+
 def decimal(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{DECIMAL_RE}') THEN TRY_CAST({text} AS DOUBLE) END"
 
@@ -74,18 +79,21 @@ def file_name(path: str) -> str:
     return f"regexp_extract({path}, '([^/]*)$', 1)"
 
 
+COL_LIST = "[" + ", ".join(str(j) for j in range(1, 13)) + "]"
+GRID_LIST = "[" + GRID + "]"
+
 LAYOUT_CELLS = f"""
 lay_cells AS (
-  SELECT plate_id, "row" AS row_label, CAST(substr(cname, 2) AS INTEGER) AS col, label
-  FROM (UNPIVOT INCLUDE NULLS (SELECT DISTINCT * FROM plate_layouts)
-        ON {GRID} INTO NAME cname VALUE label))"""
+  SELECT plate_id, "row" AS row_label, unnest({COL_LIST}) AS col, unnest({GRID_LIST}) AS label
+  FROM (SELECT DISTINCT * FROM plate_layouts))"""
 
 READ_CELLS = f"""
 read_cells AS (
-  SELECT plate_id, "read", "row", read_at, loaded_at, CAST(substr(cname, 2) AS INTEGER) AS col,
-         CASE WHEN isnan(v) THEN NULL ELSE v END AS od
-  FROM (UNPIVOT INCLUDE NULLS (SELECT DISTINCT * FROM plate_reads)
-        ON {GRID} INTO NAME cname VALUE v))"""
+  SELECT plate_id, "read", "row", read_at, loaded_at, col,
+         CASE WHEN {is_nan('v')} THEN NULL ELSE v END AS od
+  FROM (SELECT plate_id, "read", "row", read_at, loaded_at, unnest({COL_LIST}) AS col,
+               unnest({GRID_LIST}) AS v
+        FROM (SELECT DISTINCT * FROM plate_reads)))"""
 
 # Every reading with the layout label of its well (NULL where the layout lacks the well).
 WELLS = f"""{LAYOUT_CELLS},{READ_CELLS},
