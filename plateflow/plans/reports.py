@@ -21,7 +21,8 @@ from plateflow.functions.numbers import number_text, parse_dilution_number
 from plateflow.operators.grids import layout_wells
 from plateflow.operators.reports import (VISIT_COLUMNS, VISITS, pad_to_roster, roster,
                                          visit_cells, workbook_names)
-from plateflow.plans.common import plate_config, workbooks
+from plateflow.plans.common import workbooks
+from plateflow.plans import sqlparts as Q
 from plateflow.sources import sinks, tables
 
 
@@ -121,19 +122,23 @@ def directory_multiplex_report(spark: SparkSession, tables_dir: str,
 
 
 def panel_analytes(spark: SparkSession, tables_dir: str, first: int = 5) -> DataFrame:
-    """The first ``first`` analytes of each multiplex plate's panel (split on ``"; "``)."""
-    cfg = plate_config(spark, tables_dir).where(F.col("assay") == "multiplex")
+    """The first ``first`` analytes of each multiplex workbook's panel (split on ``"; "``)."""
+    cfg = workbooks(spark, tables_dir, "multiplex")
     return (cfg.select("plate_id", F.posexplode(F.split(F.col("panel"), "; ")).alias("k", "analyte"))
             .where(F.col("k") < first).select("plate_id", "analyte").distinct())
 
 
 def fixed_panel_multiplex_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Blocks for the first five panel analytes, bare patient labels, a roster of 106."""
+    """Blocks for the first five panel analytes, bare patient labels, a roster of 106.
+
+    Lock files (``~`` in the file name) hold no data and are skipped, as in the directory jobs.
+    """
     analytes = panel_analytes(spark, tables_dir)
     rows = (multiplex_rows(spark, tables_dir, analytes)
+            .join(analytes.select("plate_id").distinct(), "plate_id", "left_semi")
             .withColumn("patient", patient_bare(F.col("label")))
             .withColumn("visit", first_visit(F.col("label"))))
-    plates = plate_config(spark, tables_dir).where(F.col("assay") == "multiplex")
+    plates = workbooks(spark, tables_dir, "multiplex")
     expected = (roster(plates, F.lit(GT_ROSTER_SIZE)).join(analytes, "plate_id", "inner"))
     return _multiplex_report(rows, expected).select(
         "plate_id", "analyte", "patient", "name", *VISIT_COLUMNS)
@@ -172,3 +177,74 @@ def multiplex_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
            .where(F.col("well").isNotNull()).select("plate_id", "well", "sample", "analyte", "value"))
     return res.join(lay, ["plate_id", "well"], "full").select(
         "plate_id", "well", "label", "sample", "analyte", "value")
+
+
+# DuckDB reference SQL: what each job above returns, stated over the raw tables.
+
+DIRECTORY_SINGLEPLEX_REPORT_SQL = f"""
+WITH {Q.SP_LAYOUT},{Q.BOOKS},
+sp_books AS (SELECT * FROM books WHERE assay = 'singleplex'),
+vals AS (
+  SELECT r.plate_id, r.line, r.well, {Q.dilution_number('r.conc')} * b.sample_dilution AS value
+  FROM (SELECT DISTINCT * FROM analysis_results) r JOIN sp_books b ON b.plate_id = r.plate_id
+  WHERE contains(r.role, 'Unknown')),
+j AS (
+  SELECT v.*, l.pos, {Q.patient_optional('l.label')} AS patient, {Q.end_visit('l.label')} AS visit
+  FROM vals v JOIN sp_lay l ON l.plate_id = v.plate_id AND l.well = v.well
+  WHERE v.value IS NOT NULL),
+cells AS (
+  SELECT plate_id, patient, {Q.visit_lists('txt', 'pos, line, txt')}
+  FROM (SELECT *, {Q.number_text('value')} AS txt FROM j
+        WHERE visit IN ('T1', 'T2', 'T3', 'T4'))
+  GROUP BY plate_id, patient),
+expected AS (
+  SELECT plate_id, CAST(k AS INTEGER) AS patient FROM sp_books, range(1, 211) t(k)
+  WHERE k <= roster_size),
+padded AS (
+  SELECT coalesce(e.plate_id, c.plate_id) AS plate_id, coalesce(e.patient, c.patient) AS patient,
+         c.t1, c.t2, c.t3, c.t4
+  FROM expected e FULL JOIN cells c ON c.plate_id = e.plate_id AND c.patient = e.patient)
+SELECT p.plate_id, b.output_name, p.patient, p.t1, p.t2, p.t3, p.t4
+FROM padded p JOIN sp_books b ON b.plate_id = p.plate_id"""
+
+DIRECTORY_MULTIPLEX_REPORT_SQL = f"""
+WITH {Q.ANY_PANEL_REPORT}
+SELECT r.plate_id, b.output_name, r.analyte, r.patient, r.name, r.t1, r.t2, r.t3, r.t4
+FROM report r JOIN books b ON b.plate_id = r.plate_id"""
+
+_FIXED_PANEL = Q.multiplex_report(
+    "SELECT plate_id, 106 AS roster_size FROM books WHERE assay = 'multiplex'",
+    """SELECT DISTINCT plate_id, analyte FROM (
+         SELECT plate_id, unnest(string_split(panel, '; ')) AS analyte,
+                unnest(range(len(string_split(panel, '; ')))) AS k
+         FROM books WHERE assay = 'multiplex') WHERE k < 5""",
+    Q.patient_bare("label"), Q.first_visit("label"))
+
+FIXED_PANEL_MULTIPLEX_REPORT_SQL = f"""
+WITH {_FIXED_PANEL}
+SELECT plate_id, analyte, patient, name, t1, t2, t3, t4 FROM report"""
+
+SINGLEPLEX_WELLS_SQL = f"""
+WITH {Q.SP_LAYOUT}
+SELECT r.plate_id, r.line, r.well, l.label, r.role, r.conc
+FROM (SELECT DISTINCT * FROM analysis_results) r
+JOIN sp_lay l ON l.plate_id = r.plate_id AND l.well = r.well"""
+
+_PART_WELL = r"^([0-9]+)\(([0-9]+),(.*)\)$"
+MULTIPLEX_WELLS_SQL = f"""
+WITH {Q.LAYOUT_CELLS},
+lay AS (SELECT plate_id, row_label || col AS well, label FROM lay_cells WHERE label IS NOT NULL),
+res AS (SELECT plate_id, {Q.group('location', _PART_WELL, 3)} AS well, sample, analyte, value
+        FROM (SELECT DISTINCT * FROM multiplex_results))
+SELECT coalesce(r.plate_id, l.plate_id) AS plate_id, coalesce(r.well, l.well) AS well, l.label,
+       r.sample, r.analyte, r.value
+FROM (SELECT * FROM res WHERE well IS NOT NULL) r
+FULL JOIN lay l ON l.plate_id = r.plate_id AND l.well = r.well"""
+
+REFERENCE_SQL = {
+    "directory_singleplex_report": DIRECTORY_SINGLEPLEX_REPORT_SQL,
+    "directory_multiplex_report": DIRECTORY_MULTIPLEX_REPORT_SQL,
+    "fixed_panel_multiplex_report": FIXED_PANEL_MULTIPLEX_REPORT_SQL,
+    "singleplex_wells": SINGLEPLEX_WELLS_SQL,
+    "multiplex_wells": MULTIPLEX_WELLS_SQL,
+}

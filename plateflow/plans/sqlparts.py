@@ -157,17 +157,99 @@ lpred AS (
   FROM lunk u LEFT JOIN lfit f ON f.plate_id = u.plate_id AND f."read" = u."read")"""
 
 # Layout wells as the single-analyte reports read them: spaces removed, NULL labels dropped.
-SP_LAYOUT = f"""{LAYOUT_CELLS},
+SP_PARTS = f"""
 sp_lay AS (
   SELECT plate_id, upper(row_label) || col AS well, {pos('row_label', 'col')} AS pos,
          replace(label, ' ', '') AS label
   FROM lay_cells WHERE label IS NOT NULL)"""
 
 # Multiplex results with the well of their location joined to layout labels (full join).
-MX_JOINED = f"""{LAYOUT_CELLS},
+MX_PARTS = f"""
 mx_lay AS (
   SELECT plate_id, row_label || col AS well, label FROM lay_cells WHERE label IS NOT NULL),
 mx AS (
   SELECT *, {location_well('location')} AS well FROM (SELECT DISTINCT * FROM multiplex_results)),
 mx_unknown AS (
   SELECT * FROM mx WHERE contains(sample, 'Unknown') AND well IS NOT NULL)"""
+SP_LAYOUT = f"{LAYOUT_CELLS},{SP_PARTS}"
+MX_JOINED = f"{LAYOUT_CELLS},{MX_PARTS}"
+
+# Workbooks of the directory jobs: lock files (a ~ in the file name) skipped.
+BOOKS = f"""
+books AS (
+  SELECT *, {file_name('file_path')} AS file_name,
+         CASE WHEN contains(file_path, 'GT#') THEN 106 ELSE 210 END AS roster_size,
+         CASE WHEN strpos({file_name('file_path')}, '.xlsx') > 0
+              THEN substr({file_name('file_path')}, 1, strpos({file_name('file_path')}, '.xlsx') - 1)
+                   || '.csv' || substr({file_name('file_path')},
+                                       strpos({file_name('file_path')}, '.xlsx') + 5)
+              ELSE {file_name('file_path')} END AS output_name
+  FROM assay_plates WHERE NOT contains({file_name('file_path')}, '~'))"""
+
+
+def visit_lists(value: str, order: str) -> str:
+    """Cells t1..t4: the non-null values of each visit, ordered, joined by ', '."""
+    return ",\n".join(
+        f"string_agg({value}, ', ' ORDER BY {order}) FILTER (WHERE visit = 'T{k}' "
+        f"AND {value} IS NOT NULL) AS t{k}" for k in range(1, 5))
+
+
+def multiplex_report(books: str, analytes: str, patient: str, visit: str) -> str:
+    """CTEs ending in ``report``: roster-padded visit cells per plate, analyte and patient.
+
+    ``patient`` and ``visit`` are SQL expressions over the layout ``label``.
+    ``books`` lists the plates with ``roster_size``; ``analytes`` (plate_id, analyte) the
+    analytes a plate reports and a layout-only well counts for.
+    """
+    return f"""{MX_JOINED},{BOOKS},
+r_books AS ({books}),
+r_analytes AS ({analytes}),
+r_lay AS (SELECT l.* FROM mx_lay l WHERE l.plate_id IN (SELECT plate_id FROM r_books)),
+r_res AS (
+  SELECT u.plate_id, u.well, u.location, u.analyte, u.value FROM mx_unknown u
+  JOIN r_analytes a ON a.plate_id = u.plate_id AND a.analyte = u.analyte
+  WHERE u.plate_id IN (SELECT plate_id FROM r_books)),
+r_join AS (
+  SELECT coalesce(r.plate_id, l.plate_id) AS plate_id, r.location, r.analyte, r.value, l.label
+  FROM r_res r FULL JOIN r_lay l ON l.plate_id = r.plate_id AND l.well = r.well),
+r_rows AS (
+  SELECT plate_id, location, analyte, value, label FROM r_join WHERE analyte IS NOT NULL
+  UNION ALL
+  SELECT j.plate_id, j.location, a.analyte, j.value, j.label
+  FROM r_join j JOIN r_analytes a ON a.plate_id = j.plate_id WHERE j.analyte IS NULL),
+r_parsed AS (SELECT *, {patient} AS patient, {visit} AS visit FROM r_rows),
+r_cells AS (
+  SELECT plate_id, analyte, patient, count(*) AS joined,
+         {visit_lists('value', 'location, value')}
+  FROM r_parsed GROUP BY plate_id, analyte, patient),
+r_expected AS (
+  SELECT b.plate_id, a.analyte, CAST(k AS INTEGER) AS patient
+  FROM r_books b JOIN (SELECT DISTINCT plate_id, analyte FROM r_rows) a ON a.plate_id = b.plate_id,
+       range(1, 211) t(k)
+  WHERE k <= b.roster_size),
+report AS (
+  SELECT coalesce(e.plate_id, c.plate_id) AS plate_id, coalesce(e.analyte, c.analyte) AS analyte,
+         coalesce(e.patient, c.patient) AS patient,
+         CASE WHEN c.joined > 0 THEN c.analyte END AS name, c.t1, c.t2, c.t3, c.t4
+  FROM r_expected e FULL JOIN r_cells c
+    ON c.plate_id = e.plate_id AND c.analyte = e.analyte AND c.patient = e.patient)"""
+
+
+# The any-panel report: every analyte of a plate's export, Pt-prefixed labels, end visits.
+ANY_PANEL_REPORT = multiplex_report(
+    "SELECT plate_id, roster_size FROM books WHERE assay = 'multiplex'",
+    "SELECT DISTINCT plate_id, analyte FROM mx",
+    patient_pt("label"), end_visit("label"))
+
+
+def censor_mark(text: str) -> str:
+    """'lt' or 'gt' for censored text (trimmed), else NULL."""
+    return (f"CASE WHEN regexp_full_match(trim({text}), '{CENSORED_RE}') THEN "
+            f"CASE WHEN starts_with(trim({text}), '<') THEN 'lt' ELSE 'gt' END END")
+
+
+def censored_number(text: str) -> str:
+    """The limit of censored text or the value of a plain decimal (trimmed), else NULL."""
+    return (f"CASE WHEN regexp_full_match(trim({text}), '{CENSORED_RE}') "
+            f"THEN TRY_CAST(regexp_extract(trim({text}), '{CENSORED_RE}', 2) AS DOUBLE) "
+            f"ELSE {decimal(f'trim({text})')} END")
