@@ -253,3 +253,6 @@ def censored_number(text: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({text}), '{CENSORED_RE}') "
             f"THEN TRY_CAST(regexp_extract(trim({text}), '{CENSORED_RE}', 2) AS DOUBLE) "
             f"ELSE {decimal(f'trim({text})')} END")
+
+# The instrument location 17(1,A3): acquisition index, run plate number, well.
+LOCATION_RE = r"^([0-9]+)\(([0-9]+),(.*)\)$"

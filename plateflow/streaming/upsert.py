@@ -64,3 +64,18 @@ def results_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     for y in years:
         upsert_results(spark, target, mx.where(year == y))
     return read_results(spark, target)
+
+
+# DuckDB reference SQL: the final target, stated over the raw table.
+
+RESULTS_MERGE_UPSERT_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY plate_id, location, analyte
+                               ORDER BY loaded_at DESC, value DESC NULLS LAST,
+                                        sample DESC NULLS LAST, total_events DESC NULLS LAST) AS rk
+  FROM (SELECT DISTINCT plate_id, location, analyte, sample, value, total_events, loaded_at
+        FROM multiplex_results))
+SELECT plate_id, location, analyte, sample, value, total_events, loaded_at
+FROM ranked WHERE rk = 1"""
+
+REFERENCE_SQL = {"results_merge_upsert": RESULTS_MERGE_UPSERT_SQL}
