@@ -14,6 +14,8 @@ from plateflow.operators.standards import labelled_standards as _labelled_standa
 from plateflow.operators.standards import labelled_unknowns as _labelled_unknowns
 from plateflow.plans import sqlparts as Q
 from plateflow.plans.common import plate_wells
+from plateflow.session import state_dir
+from plateflow.sources import sinks
 
 KEYS = ("plate_id", "read")
 DUAL_READS = ["TOP", "BOTTOM"]
@@ -63,27 +65,47 @@ def loess_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loess.loess_band(_fit_points(spark, tables_dir), KEYS)
 
 
-def dual_read_dna_quantify(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dual_read_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TOP and BOTTOM predictions paired by sample label and averaged.
 
     Labels pair many-to-many, as the lab's workbooks do (a sample in two wells gives four
     rows, NULL labels pair with each other); a well with no partner stays alone. The pairing
     is an equi-join on plate and label, so its size is bounded by one plate's wells.
+    Returns ``plate_id, top_pos, bottom_pos, sample, concentration``.
     """
     q = _quantified(spark, tables_dir, read=DUAL_READS)
-    top = q.where(F.col("read") == "TOP").select("plate_id", F.col("sample").alias("t_sample"),
-                                                 F.col("concentration").alias("top"))
+    top = q.where(F.col("read") == "TOP").select(
+        "plate_id", F.col("pos").alias("top_pos"), F.col("sample").alias("t_sample"),
+        F.col("concentration").alias("top"))
     bottom = q.where(F.col("read") == "BOTTOM").select(
-        F.col("plate_id").alias("b_plate"), F.col("sample").alias("b_sample"),
-        F.col("concentration").alias("bottom"))
+        F.col("plate_id").alias("b_plate"), F.col("pos").alias("bottom_pos"),
+        F.col("sample").alias("b_sample"), F.col("concentration").alias("bottom"))
     cond = (top["plate_id"] == bottom["b_plate"]) & top["t_sample"].eqNullSafe(bottom["b_sample"])
     pairs = top.join(bottom, cond, "full")
-    return pairs.select(F.coalesce("plate_id", "b_plate").alias("plate_id"),
+    return pairs.select(F.coalesce("plate_id", "b_plate").alias("plate_id"), "top_pos",
+                        "bottom_pos",
                         F.when(F.col("plate_id").isNotNull(), F.col("t_sample"))
                         .otherwise(F.col("b_sample")).alias("sample"),
                         ((F.col("top") + F.col("bottom")) / 2).alias("concentration"))
 
 
+def dual_read_dna_quantify(spark: SparkSession, tables_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """The dual-read job: averaged concentrations, one numbered CSV per plate.
+
+    Rows are numbered from 1 within each plate in well order (TOP well, then BOTTOM well)
+    and written to ``out_dir/csv/plate_id=<id>/`` with ``NA`` for NULL; ``out_dir`` defaults
+    to a fresh folder under the checkpoint folder. Returns ``plate_id, sample, concentration``.
+    """
+    out = out_dir or state_dir(spark, "dual_read")
+    numbered = sinks.with_row_numbers(dual_read_pairs(spark, tables_dir), "plate_id",
+                                      ["top_pos", "bottom_pos"])
+    table = sinks.materialize(numbered.select("plate_id", "row", "sample", "concentration"),
+                              f"{out}/table")
+    sinks.write_per_group(table, f"{out}/csv", "plate_id", ["row"], null_value="NA")
+    return table.select("plate_id", "sample", "concentration")
+
+
 def dual_read_by_well(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TOP and BOTTOM predictions of each unknown well averaged, paired by well position."""
     q = _quantified(spark, tables_dir, read=DUAL_READS)

@@ -9,6 +9,8 @@ from plateflow.functions.files import is_lock_file, utc_month
 from plateflow.operators import blanks, linear, logistic
 from plateflow.operators.standards import dilution_series_levels as series_levels
 from plateflow.plans import sqlparts as Q
+from plateflow.session import state_dir
+from plateflow.sources import sinks
 from plateflow.plans.common import (plate_config, plate_wells, singleplex_corrected,
                                     singleplex_standards, singleplex_unknowns)
 
@@ -65,20 +67,37 @@ def logistic_start_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistic.start_values(singleplex_standards(spark, tables_dir))
 
 
+def fitted_models(spark: SparkSession, tables_dir: str, standards: DataFrame | None = None,
+                  path: str | None = None) -> DataFrame:
+    """The 5PL model of every singleplex plate, fitted once and kept as a table.
+
+    The fit is the one Python stage of the ELISA jobs; writing its result (below the
+    cluster's checkpoint folder unless ``path`` is given) cuts the lineage, so every job that
+    reads the models reuses the same fit and a lost executor never refits plates.
+    """
+    std = singleplex_standards(spark, tables_dir) if standards is None else standards
+    target = path or f"{state_dir(spark, 'logistic_models')}/models"
+    sinks.write_table(logistic.fit_logistic(std), target)
+    return spark.read.parquet(target)
+
+
 def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One 5PL model row per singleplex plate with at least one usable standard level."""
-    return logistic.fit_logistic(singleplex_standards(spark, tables_dir)).where(F.col("n") > 0)
+    return fitted_models(spark, tables_dir).where(F.col("n") > 0)
 
 
 def logistic_fit_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     std = singleplex_standards(spark, tables_dir)
-    return logistic.fit_metrics(logistic.fit_logistic(std), std)
+    return logistic.fit_metrics(fitted_models(spark, tables_dir, std), std)
+
+
+def _parameter_table(models: DataFrame, standards: DataFrame) -> DataFrame:
+    return logistic.parameter_table(models, logistic.fit_metrics(models, standards))
 
 
 def logistic_parameter_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     std = singleplex_standards(spark, tables_dir)
-    models = logistic.fit_logistic(std)
-    return logistic.parameter_table(models, logistic.fit_metrics(models, std))
+    return _parameter_table(fitted_models(spark, tables_dir, std), std)
 
 
 def estimate_display_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,9 +105,7 @@ def estimate_display_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistic_parameter_table(spark, tables_dir).select("plate_id", "term", "display")
 
 
-def _logistic_unknowns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    std = singleplex_standards(spark, tables_dir)
-    models = logistic.fit_logistic(std)
+def _logistic_unknowns(spark: SparkSession, tables_dir: str, models: DataFrame) -> DataFrame:
     cfg = plate_config(spark, tables_dir).select("plate_id", "sample_dilution")
     unk = singleplex_unknowns(spark, tables_dir).join(cfg, "plate_id", "left")
     out = logistic.predict_logistic(models, unk, factor=F.col("sample_dilution"))
@@ -96,26 +113,36 @@ def _logistic_unknowns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logistic_quantify(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _logistic_unknowns(spark, tables_dir).select(
+    return _logistic_unknowns(spark, tables_dir, fitted_models(spark, tables_dir)).select(
         "plate_id", "pos", "sample", "od", "conc_diluted", "conc_undiluted")
 
 
-def elisa_logistic_quantify(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End-to-end ELISA: blanks, averaged series, 5PL fit, every unknown's concentration."""
-    out = _logistic_unknowns(spark, tables_dir)
-    return out.select("plate_id", "pos", "well", "sample", "od", "conc_diluted",
-                      "conc_undiluted", F.coalesce(F.col("status"), F.lit(logistic.FAILED))
-                      .alias("status"))
+def elisa_logistic_quantify(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """End-to-end ELISA: blanks, averaged series, 5PL fit, every unknown's concentration.
+
+    Writes, below ``out_dir`` (a fresh folder under the checkpoint folder by default), the
+    fitted ``models`` with each plate's status and the seven-row ``parameters`` table with
+    R^2 and MSE. Failed plates stay in the result with NULL concentrations.
+    """
+    out = out_dir or state_dir(spark, "elisa_logistic")
+    std = singleplex_standards(spark, tables_dir)
+    models = fitted_models(spark, tables_dir, std, f"{out}/models")
+    sinks.write_table(_parameter_table(models, std), f"{out}/parameters")
+    result = _logistic_unknowns(spark, tables_dir, models)
+    return result.select("plate_id", "pos", "well", "sample", "od", "conc_diluted",
+                         "conc_undiluted", F.coalesce(F.col("status"), F.lit(logistic.FAILED))
+                         .alias("status"))
 
 
 def logistic_curve_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     std = singleplex_standards(spark, tables_dir)
-    return logistic.curve_points(logistic.fit_logistic(std), std)
+    return logistic.curve_points(fitted_models(spark, tables_dir, std), std)
 
 
 def standard_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     std = singleplex_standards(spark, tables_dir)
-    return logistic.standard_recovery(logistic.fit_logistic(std), std)
+    return logistic.standard_recovery(fitted_models(spark, tables_dir, std), std)
 
 
 def range_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,8 +158,7 @@ def fit_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     cfg = (plate_config(spark, tables_dir)
            .where((F.col("assay") == "singleplex") & ~is_lock_file(F.col("file_path")))
            .select("plate_id", utc_month(F.col("run_at")).alias("month")))
-    models = logistic.fit_logistic(singleplex_standards(spark, tables_dir)).select(
-        "plate_id", "status")
+    models = fitted_models(spark, tables_dir).select("plate_id", "status")
     return (cfg.join(models, "plate_id", "left").groupBy("month")
             .agg(F.count(F.lit(1)).alias("plates"), F.count("status").alias("fitted"),
                  F.count(F.when(F.col("status") == logistic.CONVERGED, 1)).alias("converged"),

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from plateflow.functions.wells import ROW_LETTERS
 from plateflow.plans import sqlparts as Q
 from plateflow.plans.common import workbooks
+from plateflow.session import state_dir
 from plateflow.sources import sinks, tables
 from plateflow.sources.tables import GRID_COLUMNS
 
 
-def layout_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def layout_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plate: distinct letters A..H, letters with conflicting rows, rows with bad letters."""
     letter = F.upper(F.col("row"))
     valid = letter.isin(list(ROW_LETTERS))
@@ -31,7 +32,7 @@ def layout_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("ok", ok).select("plate_id", "n_rows", "conflicts", "bad_letters", "ok")
 
 
-def reads_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def reads_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per plate and read: repeated rows, letters present, NULL, NaN and negative cells."""
     raw = tables.read_table(spark, tables_dir, "plate_reads")
     counted = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
@@ -55,6 +56,24 @@ def write_quarantine(validation: DataFrame, path: str) -> None:
     sinks.write_table(validation.where(~F.col("ok")), path)
 
 
+def _validated(checks: DataFrame, out: str) -> DataFrame:
+    table = sinks.materialize(checks, f"{out}/checks")
+    write_quarantine(table, f"{out}/quarantine")
+    return table
+
+
+def layout_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Layout checks of every workbook; plates with ``ok`` false go to ``out_dir/quarantine``."""
+    return _validated(layout_checks(spark, tables_dir),
+                      out_dir or state_dir(spark, "layout_validation"))
+
+
+def reads_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reader grid checks; grids with ``ok`` false go to ``out_dir/quarantine``."""
+    return _validated(reads_checks(spark, tables_dir),
+                      out_dir or state_dir(spark, "reads_validation"))
+
+
 # DuckDB reference SQL: what each job above returns, stated over the raw tables.
 
 LAYOUT_VALIDATION_SQL = f"""

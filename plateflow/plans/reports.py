@@ -22,6 +22,7 @@ from plateflow.operators.grids import layout_wells
 from plateflow.operators.reports import (VISIT_COLUMNS, VISITS, pad_to_roster, roster,
                                          visit_cells, workbook_names)
 from plateflow.plans.common import workbooks
+from plateflow.session import state_dir
 from plateflow.plans import sqlparts as Q
 from plateflow.sources import sinks, tables
 
@@ -46,7 +47,7 @@ def singleplex_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("visit", end_visit(F.col("label"))))
 
 
-def directory_singleplex_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def singleplex_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dilution-scaled ``patient, t1..t4`` per single-analyte workbook, padded to its roster."""
     rows = (singleplex_rows(spark, tables_dir).where(F.col("visit").isin(list(VISITS)))
             .withColumn("text", number_text(F.col("value"))))
@@ -101,8 +102,8 @@ def _multiplex_report(rows: DataFrame, expected: DataFrame) -> DataFrame:
     return out.withColumn("name", F.when(F.col("joined") > 0, F.col("analyte")))
 
 
-def directory_multiplex_report(spark: SparkSession, tables_dir: str,
-                               results: DataFrame | None = None) -> DataFrame:
+def multiplex_report(spark: SparkSession, tables_dir: str,
+                     results: DataFrame | None = None) -> DataFrame:
     """Roster-padded ``patient, name, t1..t4`` blocks per analyte of every multiplex workbook.
 
     ``results`` (rows of the multiplex table) limits the report to the plates it holds.
@@ -128,7 +129,7 @@ def panel_analytes(spark: SparkSession, tables_dir: str, first: int = 5) -> Data
             .where(F.col("k") < first).select("plate_id", "analyte").distinct())
 
 
-def fixed_panel_multiplex_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fixed_panel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocks for the first five panel analytes, bare patient labels, a roster of 106.
 
     Lock files (``~`` in the file name) hold no data and are skipped, as in the directory jobs.
@@ -144,6 +145,37 @@ def fixed_panel_multiplex_report(spark: SparkSession, tables_dir: str) -> DataFr
         "plate_id", "analyte", "patient", "name", *VISIT_COLUMNS)
 
 
+def directory_singleplex_report(spark: SparkSession, tables_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """The single-analyte directory job: every workbook's report, one CSV per workbook.
+
+    Writes ``out_dir/table`` (the typed report) and ``out_dir/csv/output_name=<name>/``;
+    ``out_dir`` defaults to a fresh folder under the checkpoint folder. Returns the report.
+    """
+    out = out_dir or state_dir(spark, "singleplex_reports")
+    report = sinks.materialize(singleplex_report(spark, tables_dir), f"{out}/table")
+    write_directory_report(report, f"{out}/csv")
+    return report
+
+
+def directory_multiplex_report(spark: SparkSession, tables_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """The multiplex directory job: analyte blocks stacked, one CSV per workbook."""
+    out = out_dir or state_dir(spark, "multiplex_reports")
+    report = sinks.materialize(multiplex_report(spark, tables_dir), f"{out}/table")
+    write_directory_report(report, f"{out}/csv")
+    return report
+
+
+def fixed_panel_multiplex_report(spark: SparkSession, tables_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """The fixed-panel job: five analyte blocks stacked, one CSV per plate."""
+    out = out_dir or state_dir(spark, "fixed_panel_reports")
+    report = sinks.materialize(fixed_panel_report(spark, tables_dir), f"{out}/table")
+    write_plate_report(report, f"{out}/csv")
+    return report
+
+
 def write_directory_report(report: DataFrame, out_dir: str) -> None:
     """One CSV per workbook, named by ``output_name``; analytes stacked, NULL as empty."""
     sort = [c for c in ("analyte", "patient") if c in report.columns]

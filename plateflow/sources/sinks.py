@@ -38,3 +38,10 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table and read it back: later writers and readers share one
+    computation, and the lineage is cut at a folder every executor can reach."""
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
