@@ -1,19 +1,36 @@
-"""Reference SQL for DuckDB, collected from the modules that define the queries.
+"""Reference SQL for DuckDB, collected from the modules that define the jobs.
 
 Each statement runs over the assay tables registered as views under their own names and
-states what the matching Spark job returns; tests compare the two.
+states what the job of the same name returns; tests compare the two. A statement sits next
+to its job, in the job's module, under ``REFERENCE_SQL``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
-def reference_sql() -> dict[str, str]:
+
+def _modules():
     from plateflow.plans import (cohort, dna, elisa, grids, inventory, labels, multiplex,
                                  quality, reports)
     from plateflow.streaming import ingest, report, upsert
 
+    return (grids, labels, inventory, multiplex, quality, elisa, dna, reports, cohort, ingest,
+            report, upsert)
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name to DuckDB SQL."""
     out: dict[str, str] = {}
-    for module in (grids, labels, inventory, multiplex, quality, elisa, dna, reports, cohort,
-                   ingest, report, upsert):
+    for module in _modules():
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out
+
+
+def reference_jobs() -> dict[str, tuple[Callable, str]]:
+    """Job name to ``(job, sql)``: the job is the module's function of the same name."""
+    out = {}
+    for module in _modules():
+        for name, sql in getattr(module, "REFERENCE_SQL", {}).items():
+            out[name] = (getattr(module, name), sql)
+    return out
