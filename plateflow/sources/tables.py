@@ -31,6 +31,18 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def plate_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows, hash-partitioned by plate.
+
+    Repeats are removed first, map-side and then across tasks, so even a row copied a
+    great many times crosses the network once per task. The plate partitioning that follows
+    is kept by every later per-plate join and aggregate (their keys all start with the
+    plate), so layouts, readings and results shuffle once each; a plate is at most 96 wells
+    (times its analytes), so no partition is dominated by one key.
+    """
+    return distinct_rows(df).repartition("plate_id")
+
+
 def nan_to_null(c: Column) -> Column:
     """Instrument NaN becomes NULL so averages and null checks treat it as missing."""
     return F.when(~F.isnan(c), c)
@@ -41,7 +53,7 @@ def plates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_rows(read_table(spark, tables_dir, "plate_layouts"))
+    return plate_rows(read_table(spark, tables_dir, "plate_layouts"))
 
 
 def reads(spark: SparkSession, tables_dir: str, read: str | list[str] | None = None) -> DataFrame:
@@ -49,15 +61,15 @@ def reads(spark: SparkSession, tables_dir: str, read: str | list[str] | None = N
     df = read_table(spark, tables_dir, "plate_reads")
     if read is not None:
         df = df.where(F.col("read").isin([read] if isinstance(read, str) else list(read)))
-    return distinct_rows(df)
+    return plate_rows(df)
 
 
 def analysis_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_rows(read_table(spark, tables_dir, "analysis_results"))
+    return plate_rows(read_table(spark, tables_dir, "analysis_results"))
 
 
 def multiplex_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_rows(read_table(spark, tables_dir, "multiplex_results"))
+    return plate_rows(read_table(spark, tables_dir, "multiplex_results"))
 
 
 def plates_of_assay(spark: SparkSession, tables_dir: str, assay: str) -> DataFrame:
