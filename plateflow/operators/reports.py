@@ -19,25 +19,29 @@ VISITS = ("T1", "T2", "T3", "T4")
 VISIT_COLUMNS = tuple(v.lower() for v in VISITS)
 
 
-def listed(value: Column, order: Column, when: Column | None = None, sep: str = ", ") -> Column:
-    """Aggregate: the non-null ``value`` texts ordered by ``order``, joined; NULL if none."""
-    keep = value.isNotNull() if when is None else (when & value.isNotNull())
-    items = F.array_sort(F.collect_list(F.when(keep, F.struct(order.alias("o"),
-                                                               value.alias("v")))))
-    return F.when(F.size(items) > 0, F.array_join(F.transform(items, lambda s: s["v"]), sep))
-
-
 def visit_cells(rows: DataFrame, keys: Sequence[str], value: str = "text",
-                order: Column | None = None) -> DataFrame:
+                order: Column | None = None, keep_items: bool = False) -> DataFrame:
     """One row per ``keys`` group (which includes the patient) with cells ``t1..t4``.
 
     ``rows`` carries ``visit`` and ``value``; rows of other visits still make their patient
-    appear, with empty cells. ``joined`` counts the group's rows.
+    appear, with empty cells. ``joined`` counts the group's rows. The values of all four
+    visits are gathered in one list per group (one aggregation buffer, not four) and split
+    by visit afterwards; ``keep_items`` keeps that list as ``items`` (``o, visit, v``).
     """
     o = order if order is not None else F.col(value)
-    cells = [listed(F.col(value), o, F.col("visit") == v).alias(c)
-             for v, c in zip(VISITS, VISIT_COLUMNS)]
-    return rows.groupBy(*keys).agg(*cells, F.count(F.lit(1)).alias("joined"))
+    keep = F.col(value).isNotNull() & F.col("visit").isin(list(VISITS))
+    items = F.array_sort(F.collect_list(F.when(keep, F.struct(
+        o.alias("o"), F.col("visit").alias("visit"), F.col(value).alias("v")))))
+    out = rows.groupBy(*keys).agg(items.alias("items"), F.count(F.lit(1)).alias("joined"))
+
+    def cell(v: str) -> Column:
+        chosen = F.filter("items", lambda x: x["visit"] == v)
+        return F.when(F.size(chosen) > 0,
+                      F.array_join(F.transform(chosen, lambda x: x["v"]), ", "))
+
+    cells = [cell(v).alias(c) for v, c in zip(VISITS, VISIT_COLUMNS)]
+    out = out.select(*keys, *cells, "joined", "items")
+    return out if keep_items else out.drop("items")
 
 
 def roster(workbooks: DataFrame, size: Column | None = None) -> DataFrame:

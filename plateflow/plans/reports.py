@@ -63,13 +63,18 @@ def _multiplex_rows(layout: DataFrame, results: DataFrame, plate_analytes: DataF
     """Full join of layout labels and Unknown results on plate and well.
 
     A layout well without results counts once for every analyte of its plate, with a NULL
-    value; a result without a layout label keeps a NULL label.
+    value; a result without a layout label keeps a NULL label. Each layout well carries its
+    plate's analytes (a panel is a handful), so one full join and one generator give every
+    row; no analyte is paired with another.
     """
-    joined = results.join(layout, ["plate_id", "well"], "full")
-    matched = joined.where(F.col("analyte").isNotNull())
-    layout_only = (joined.where(F.col("analyte").isNull()).drop("analyte")
-                   .join(plate_analytes, "plate_id", "inner"))
-    return matched.unionByName(layout_only)
+    per_plate = (plate_analytes.groupBy("plate_id")
+                 .agg(F.array_sort(F.collect_set("analyte")).alias("analytes")))
+    lay = layout.join(per_plate, "plate_id", "inner")
+    joined = results.join(lay, ["plate_id", "well"], "full")
+    analyte = F.explode(F.when(F.col("analyte").isNull(), F.col("analytes"))
+                        .otherwise(F.array(F.col("analyte"))))
+    return joined.select("plate_id", "well", "location", "value", "label",
+                         analyte.alias("analyte"))
 
 
 def multiplex_rows(spark: SparkSession, tables_dir: str, analytes: DataFrame | None = None,
@@ -83,15 +88,14 @@ def multiplex_rows(spark: SparkSession, tables_dir: str, analytes: DataFrame | N
     mx = tables.multiplex_results(spark, tables_dir) if results is None else results
     lay = (layout_wells(tables.layouts(spark, tables_dir), upper=False)
            .where(F.col("label").isNotNull()).select("plate_id", "well", "label"))
-    if results is not None:
-        lay = lay.join(mx.select("plate_id").distinct(), "plate_id", "left_semi")
-    if analytes is None:
-        analytes = mx.select("plate_id", "analyte").distinct()
     res = (mx.where(F.coalesce(F.col("sample").contains("Unknown"), F.lit(False)))
            .withColumn("well", location_well(F.col("location")))
-           .where(F.col("well").isNotNull())
-           .join(analytes, ["plate_id", "analyte"], "left_semi")
-           .select("plate_id", "well", "location", "analyte", "value"))
+           .where(F.col("well").isNotNull()))
+    if analytes is None:
+        analytes = mx.select("plate_id", "analyte").distinct()
+    else:
+        res = res.join(analytes, ["plate_id", "analyte"], "left_semi")
+    res = res.select("plate_id", "well", "location", "analyte", "value")
     return _multiplex_rows(lay, res, analytes)
 
 
