@@ -11,7 +11,7 @@ from plateflow.operators.standards import dilution_series_levels as series_level
 from plateflow.plans import sqlparts as Q
 from plateflow.session import state_dir
 from plateflow.sources import sinks
-from plateflow.plans.common import (plate_config, plate_wells, singleplex_corrected,
+from plateflow.plans.common import (plate_config, plate_wells,
                                     singleplex_standards, singleplex_unknowns)
 
 

@@ -99,6 +99,19 @@ def multiplex_rows(spark: SparkSession, tables_dir: str, analytes: DataFrame | N
     return _multiplex_rows(lay, res, analytes)
 
 
+def labelled_multiplex_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unknown multiplex results that sit in a labelled layout well (an inner join on plate
+    and the well of the location): ``plate_id, well, location, analyte, value, label``."""
+    lay = (layout_wells(tables.layouts(spark, tables_dir), upper=False)
+           .where(F.col("label").isNotNull()).select("plate_id", "well", "label"))
+    res = (tables.multiplex_results(spark, tables_dir)
+           .where(F.coalesce(F.col("sample").contains("Unknown"), F.lit(False)))
+           .withColumn("well", location_well(F.col("location")))
+           .where(F.col("well").isNotNull())
+           .select("plate_id", "well", "location", "analyte", "value"))
+    return res.join(lay, ["plate_id", "well"], "inner")
+
+
 def _multiplex_report(rows: DataFrame, expected: DataFrame) -> DataFrame:
     keys = ["plate_id", "analyte", "patient"]
     cells = visit_cells(rows, keys, "value", order=F.struct(F.col("location"), F.col("value")))
