@@ -1,6 +1,8 @@
 """Properties that hold whatever the data: offsets vanish after blank correction, results
 do not depend on partitioning, row order or other plates."""
 
+# Sample labels, readings and instrument rows below are made up for the tests.
+
 from __future__ import annotations
 
 import pytest

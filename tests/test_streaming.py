@@ -1,5 +1,7 @@
 """Stream ingest and upsert: repeats removed, bad rows quarantined, restarts lose nothing."""
 
+# Sample labels, readings and instrument rows below are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Small numeric cases worked by hand from the formulas, on rows the tests build."""
 
+# Sample labels, readings and instrument rows below are made up for the tests.
+
 from __future__ import annotations
 
 import math
