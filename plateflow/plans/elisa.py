@@ -145,6 +145,33 @@ def standard_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logistic.standard_recovery(fitted_models(spark, tables_dir, std), std)
 
 
+def plate_drift(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Top-standard signal per analyte and month, to track kit lots and reader drift.
+
+    Per singleplex plate, the averaged blank-corrected OD of level 1 (``S1``); the analyte is
+    the workbook name's text before `` - ``. Per analyte and UTC month of ``run_at``:
+    ``plates`` with a top standard, approximate ``median_top`` (``percentile_approx``, rank
+    error at most ``plates / accuracy``), exact ``min_top`` and ``max_top``.
+    """
+    top = singleplex_standards(spark, tables_dir).where(
+        (F.col("level") == 1) & F.col("od").isNotNull())
+    cfg = plate_config(spark, tables_dir).select(
+        "plate_id", utc_month(F.col("run_at")).alias("month"),
+        F.substring_index(F.col("file_name"), " - ", 1).alias("analyte"))
+    return (top.join(cfg, "plate_id", "inner").groupBy("analyte", "month")
+            .agg(F.count(F.lit(1)).alias("plates"),
+                 F.percentile_approx("od", 0.5, accuracy).alias("median_top"),
+                 F.min("od").alias("min_top"), F.max("od").alias("max_top")))
+
+
+def standard_curve_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each averaged standard against its plate's fitted 5PL curve: the fitted od, the
+    residual ``od - fitted`` and the relative error of the back-calculated concentration, to
+    review curve shape level by level beyond R^2. Converged plates only."""
+    std = singleplex_standards(spark, tables_dir)
+    return logistic.standard_residuals(fitted_models(spark, tables_dir, std), std)
+
+
 def range_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unknowns whose corrected OD lies outside the span of the plate's averaged standards."""
     std = singleplex_standards(spark, tables_dir)

@@ -69,3 +69,12 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, small_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_plate_drift_counts_every_top_standard(spark, small_dir):
+    out = elisa.plate_drift(spark, small_dir).collect()
+    tops = (elisa.dilution_standards(spark, small_dir)
+            .where((F.col("level") == 1) & F.col("od").isNotNull()).count())
+    assert sum(r.plates for r in out) == tops
+    for r in out:
+        assert r.min_top <= r.median_top <= r.max_top
