@@ -122,11 +122,12 @@ def elisa_logistic_quantify(spark: SparkSession, tables_dir: str,
     """End-to-end ELISA: blanks, averaged series, 5PL fit, every unknown's concentration.
 
     Writes, below ``out_dir`` (a fresh folder under the checkpoint folder by default), the
-    fitted ``models`` with each plate's status and the seven-row ``parameters`` table with
-    R^2 and MSE. Failed plates stay in the result with NULL concentrations.
+    averaged ``standards``, the fitted ``models`` with each plate's status and the seven-row
+    ``parameters`` table with R^2 and MSE. Failed plates stay in the result with NULL
+    concentrations.
     """
     out = out_dir or state_dir(spark, "elisa_logistic")
-    std = singleplex_standards(spark, tables_dir)
+    std = sinks.materialize(singleplex_standards(spark, tables_dir), f"{out}/standards")
     models = fitted_models(spark, tables_dir, std, f"{out}/models")
     sinks.write_table(_parameter_table(models, std), f"{out}/parameters")
     result = _logistic_unknowns(spark, tables_dir, models)

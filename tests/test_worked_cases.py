@@ -237,3 +237,16 @@ def test_label_concentrations(spark):
     assert [(r.s, r.c, r.u) for r in out] == [("Standard 3", 25.0, "ng/uL"),
                                               ("Standard 10", 0.5, "ng/mL"),
                                               ("standard 2", 5.0, "ng/µL"), (None, None, None)]
+
+
+def test_loess_band_surrounds_the_curve(spark):
+    noisy = _planted_standards(spark).withColumn(
+        "od", F.col("od") + F.when(F.rand(5) > 0.5, 0.02).otherwise(-0.02))
+    band = {r.i: r for r in loess.loess_band(noisy).collect()}
+    curve = {r.i: r for r in loess.loess_curve(noisy).collect()}
+    assert sorted(band) == list(range(80))
+    for i, r in band.items():
+        assert r.fit == pytest.approx(curve[i].fit, rel=1e-9, abs=1e-12)
+        if r.fit is not None and r.lower is not None:
+            assert r.lower <= r.fit <= r.upper
+            assert r.upper - r.fit == pytest.approx(r.fit - r.lower, rel=1e-9, abs=1e-12)
