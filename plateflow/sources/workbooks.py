@@ -172,3 +172,40 @@ def grid(cells: DataFrame, sheet: str, skip: int = 0, numeric: bool = False,
                  *[F.max(F.when(F.col("col_idx") == j + 1, value)).alias(f"c{j}")
                    for j in range(1, width + 1)]))
     return wide.where(F.col("row").isNotNull()).drop("row_idx")
+
+
+def reading_grids(cells: DataFrame, reads: Sequence[str]) -> DataFrame:
+    """The reader grid sheets named in ``reads`` as ``path, read, row, c1..c12`` numbers."""
+    out = None
+    for read in reads:
+        g = grid(cells, read, numeric=True).select("path", F.lit(read).alias("read"), "*")
+        g = g.select("path", "read", "row", *[f"c{j}" for j in range(1, 13)])
+        out = g if out is None else out.unionByName(g)
+    return out
+
+
+def analysis_rows(cells: DataFrame, sheet: str = "Analysis", skip: int = 37,
+                  role_col: int = 2, well_col: int = 3, conc_col: int = 7) -> DataFrame:
+    """A single-analyte export sheet as ``path, line, role, well, conc``.
+
+    The first ``skip`` rows are the sheet's preamble (the sample dilution sits in it); the next
+    row is the header, and every later row is one exported well, ``line`` counting from 1.
+    """
+    rows = sheet_rows(cells, sheet, skip)
+    header = rows.groupBy("path").agg(F.min("row_idx").alias("header"))
+    body = rows.join(header, "path").where(F.col("row_idx") > F.col("header"))
+
+    def pick(col: int) -> Column:
+        return F.max(F.when(F.col("col_idx") == col, F.col("text")))
+
+    return (body.groupBy("path", "row_idx", "header")
+            .agg(pick(role_col).alias("role"), pick(well_col).alias("well"),
+                 pick(conc_col).alias("conc"))
+            .select("path", (F.col("row_idx") - F.col("header")).cast("int").alias("line"),
+                    "role", "well", "conc"))
+
+
+def sample_dilution(cells: DataFrame, sheet: str = "Analysis", ref: str = "G37") -> DataFrame:
+    """The sample dilution factor of every workbook that has it: ``path, sample_dilution``."""
+    return cell_value(cells, sheet, ref).select("path", _number(F.col("value"))
+                                                .alias("sample_dilution"))

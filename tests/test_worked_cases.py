@@ -250,3 +250,18 @@ def test_loess_band_surrounds_the_curve(spark):
         if r.fit is not None and r.lower is not None:
             assert r.lower <= r.fit <= r.upper
             assert r.upper - r.fit == pytest.approx(r.fit - r.lower, rel=1e-9, abs=1e-12)
+
+
+def test_wide_results_to_long(spark):
+    from plateflow.operators.results import long_results
+
+    # Made-up instrument rows for the test.
+    wide = spark.createDataFrame(
+        [(1, "17(1,A3)", "Unknown1", "12.5", "< 1.22", 40), (1, "18(1,A4)", "Unknown2", None, "3", 41)],
+        "plate_id long, location string, sample string, `IL-1 beta` string, `M-CSF` string, "
+        "total_events int")
+    out = sorted(tuple(r) for r in long_results(wide).collect())
+    assert out == [(1, "17(1,A3)", "Unknown1", "IL-1 beta", "12.5"),
+                   (1, "17(1,A3)", "Unknown1", "M-CSF", "< 1.22"),
+                   (1, "18(1,A4)", "Unknown2", "IL-1 beta", None),
+                   (1, "18(1,A4)", "Unknown2", "M-CSF", "3")]
