@@ -7,14 +7,16 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime broadcast of
-# small sides, partition coalescing and skew-join splitting), Arrow for pandas batches, and
+# small sides and skew-join splitting), Arrow for pandas batches, and
 # joins that reuse a partitioning on a prefix of their keys: the assay tables are
 # partitioned by plate once, and every later join keyed by plate and more keeps it.
 RECOMMENDED_CONF = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Per-plate stages are CPU-heavy (array sorts, curve fits) on little data; coalescing
+    # would pack them into a few large tasks. Size spark.sql.shuffle.partitions instead.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
