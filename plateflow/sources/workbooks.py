@@ -209,3 +209,61 @@ def sample_dilution(cells: DataFrame, sheet: str = "Analysis", ref: str = "G37")
     """The sample dilution factor of every workbook that has it: ``path, sample_dilution``."""
     return cell_value(cells, sheet, ref).select("path", _number(F.col("value"))
                                                 .alias("sample_dilution"))
+
+
+READ_SHEETS = ("OD", "TOP", "BOTTOM")
+
+
+def workbook_tables(files: DataFrame, start_conc: float | None = None,
+                    standard_dilution: float | None = None,
+                    layout_skip: int = 0) -> dict[str, DataFrame]:
+    """The assay tables of a folder of single-analyte and DNA workbooks.
+
+    ``files`` has the ``binaryFile`` columns ``path, modificationTime, content``. Each
+    workbook becomes one plate keyed by ``plate_id = xxhash64(path)``: ``singleplex`` when it
+    has an ``OD`` sheet, ``dna`` when it has ``TOP`` or ``BOTTOM``. The run and load times are
+    the file's modification time; the dilution series settings are the lab's parameters, as
+    the workbooks do not hold them; the sample dilution is cell G37 of ``Analysis``. Returns
+    ``assay_plates``, ``plate_layouts``, ``plate_reads`` and ``analysis_results`` DataFrames
+    with the columns the jobs read.
+    """
+    cells = ingest_workbooks(files, ["Layout", "Analysis", *READ_SHEETS])
+    key = F.xxhash64(F.col("path")).alias("plate_id")
+    sheets = cells.groupBy("path").agg(F.collect_set("sheet").alias("sheets"))
+    has = lambda s: F.array_contains(F.col("sheets"), s)
+    kind = (F.when(has("OD"), F.lit("singleplex"))
+            .when(has("TOP") | has("BOTTOM"), F.lit("dna")))
+    listing = files.where(~is_lock_file(F.col("path"))).select(
+        "path", F.col("modificationTime").alias("run_at"))
+    plates = (sheets.join(listing, "path", "inner")
+              .join(sample_dilution(cells), "path", "left")
+              .select(key, F.col("path").alias("file_path"), kind.alias("assay"),
+                      F.lit(None).cast("string").alias("panel"), "run_at",
+                      F.lit(start_conc).cast("double").alias("start_conc"),
+                      F.lit(standard_dilution).cast("double").alias("standard_dilution"),
+                      "sample_dilution")
+              .where(F.col("assay").isNotNull()))
+    layouts = grid(cells, "Layout", layout_skip).select(key, "row",
+                                                        *[f"c{j}" for j in range(1, 13)])
+    reads = (reading_grids(cells, READ_SHEETS).join(listing, "path", "inner")
+             .select(key, "read", "row", *[f"c{j}" for j in range(1, 13)],
+                     F.col("run_at").alias("read_at"), F.col("run_at").alias("loaded_at")))
+    results = analysis_rows(cells).select(key, "line", "role", "well", "conc")
+    return {"assay_plates": plates, "plate_layouts": layouts, "plate_reads": reads,
+            "analysis_results": results}
+
+
+def write_workbook_tables(files: DataFrame, out_dir: str, **settings) -> str:
+    """Write :func:`workbook_tables` as a folder of tables every job can read; returns it."""
+    for name, df in workbook_tables(files, **settings).items():
+        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}.parquet")
+    return out_dir
+
+
+def folder_to_tables(spark: SparkSession, folder: str, out_dir: str, pattern: str = "*.xlsx",
+                     recursive: bool = False, **settings) -> str:
+    """The directory job's first step: every workbook of ``folder`` (lock files skipped) into
+    a folder of assay tables at ``out_dir``, on which every job runs."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", str(recursive).lower()).load(folder))
+    return write_workbook_tables(files, out_dir, **settings)
