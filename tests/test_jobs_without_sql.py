@@ -13,6 +13,14 @@ from plateflow.operators import logistic
 from plateflow.plans import elisa, multiplex
 from plateflow.sources import tables
 
+from conftest import data_dir
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def small_dir(request) -> str:
+    """The smallest regular table set and the dirty one."""
+    return data_dir(request.param)
+
 
 def test_quantiles_are_within_rank_tolerance(spark, small_dir):
     mx = tables.multiplex_results(spark, small_dir)
@@ -57,7 +65,8 @@ def test_quantified_unknowns_lie_on_their_curve(spark, small_dir):
     for r in rows:
         m = models[r.plate_id]
         assert m.status == "converged"
-        od = m.d + (m.a - m.d) / (1 + (r.conc_diluted / m.c) ** m.b) ** m.e
+        # The power of the sum as exp(-E log1p(.)): fits with a very large E need it.
+        od = m.d + (m.a - m.d) * math.exp(-m.e * math.log1p((r.conc_diluted / m.c) ** m.b))
         assert od == pytest.approx(r.od, rel=1e-6, abs=1e-9)
 
 
