@@ -36,3 +36,9 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return data_dir("odd")
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def tables_dir(request) -> str:
+    """The smallest regular table set, then the dirty one."""
+    return data_dir(request.param)

@@ -13,24 +13,16 @@ from plateflow.operators import logistic
 from plateflow.plans import elisa, multiplex
 from plateflow.sources import tables
 
-from conftest import data_dir
 
-
-@pytest.fixture(params=["sf0.001", "odd"])
-def small_dir(request) -> str:
-    """The smallest regular table set and the dirty one."""
-    return data_dir(request.param)
-
-
-def test_quantiles_are_within_rank_tolerance(spark, small_dir):
-    mx = tables.multiplex_results(spark, small_dir)
+def test_quantiles_are_within_rank_tolerance(spark, tables_dir):
+    mx = tables.multiplex_results(spark, tables_dir)
     values = (mx.where(F.col("sample").contains("Unknown"))
               .select("analyte", parse_decimal(F.col("value")).alias("v"))
               .where(F.col("v").isNotNull()).collect())
     by_analyte: dict[str, list[float]] = {}
     for r in values:
         by_analyte.setdefault(r.analyte, []).append(r.v)
-    out = multiplex.analyte_concentration_quantiles(spark, small_dir).collect()
+    out = multiplex.analyte_concentration_quantiles(spark, tables_dir).collect()
     assert {r.analyte for r in out} == set(by_analyte)
     for r in out:
         vs = sorted(by_analyte[r.analyte])
@@ -43,13 +35,13 @@ def test_quantiles_are_within_rank_tolerance(spark, small_dir):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_distinct_labels_within_five_percent(spark, small_dir):
+def test_distinct_labels_within_five_percent(spark, tables_dir):
     from plateflow.plans.reports import labelled_multiplex_results
 
-    exact = {r.analyte: (r.labels, r.rows) for r in labelled_multiplex_results(spark, small_dir)
+    exact = {r.analyte: (r.labels, r.rows) for r in labelled_multiplex_results(spark, tables_dir)
              .groupBy("analyte").agg(F.count_distinct("label").alias("labels"),
                                      F.count(F.lit(1)).alias("rows")).collect()}
-    out = multiplex.distinct_patients_per_analyte(spark, small_dir).collect()
+    out = multiplex.distinct_patients_per_analyte(spark, tables_dir).collect()
     assert {r.analyte for r in out} == set(exact)
     for r in out:
         labels, rows = exact[r.analyte]
@@ -57,9 +49,9 @@ def test_distinct_labels_within_five_percent(spark, small_dir):
         assert abs(r.labels - labels) <= 0.05 * labels
 
 
-def test_quantified_unknowns_lie_on_their_curve(spark, small_dir):
-    models = {m.plate_id: m for m in elisa.logistic_fit(spark, small_dir).collect()}
-    rows = elisa.logistic_quantify(spark, small_dir).where(
+def test_quantified_unknowns_lie_on_their_curve(spark, tables_dir):
+    models = {m.plate_id: m for m in elisa.logistic_fit(spark, tables_dir).collect()}
+    rows = elisa.logistic_quantify(spark, tables_dir).where(
         F.col("conc_diluted").isNotNull()).collect()
     assert rows
     for r in rows:
@@ -70,10 +62,10 @@ def test_quantified_unknowns_lie_on_their_curve(spark, small_dir):
         assert od == pytest.approx(r.od, rel=1e-6, abs=1e-9)
 
 
-def test_parameter_table_has_seven_terms_per_converged_plate(spark, small_dir):
-    models = {m.plate_id: m for m in elisa.logistic_fit(spark, small_dir).collect()
+def test_parameter_table_has_seven_terms_per_converged_plate(spark, tables_dir):
+    models = {m.plate_id: m for m in elisa.logistic_fit(spark, tables_dir).collect()
               if m.status == "converged"}
-    table = elisa.logistic_parameter_table(spark, small_dir).collect()
+    table = elisa.logistic_parameter_table(spark, tables_dir).collect()
     by_plate: dict[int, dict[str, object]] = {}
     for r in table:
         by_plate.setdefault(r.plate_id, {})[r.term] = r
@@ -88,16 +80,16 @@ def test_parameter_table_has_seven_terms_per_converged_plate(spark, small_dir):
         assert "e" in terms["MSE"].display
 
 
-def test_fit_status_summary_adds_up(spark, small_dir):
-    fits = elisa.logistic_fit(spark, small_dir).collect()
-    out = elisa.fit_status_summary(spark, small_dir).collect()
+def test_fit_status_summary_adds_up(spark, tables_dir):
+    fits = elisa.logistic_fit(spark, tables_dir).collect()
+    out = elisa.fit_status_summary(spark, tables_dir).collect()
     for r in out:
         assert r.converged + r.failed == r.fitted <= r.plates
     assert sum(r.converged for r in out) == sum(1 for f in fits if f.status == "converged")
 
 
-def test_standard_recovery_round_trip(spark, small_dir):
-    rows = elisa.standard_recovery(spark, small_dir).collect()
+def test_standard_recovery_round_trip(spark, tables_dir):
+    rows = elisa.standard_recovery(spark, tables_dir).collect()
     assert rows
     for r in rows:
         if r.back is not None:
