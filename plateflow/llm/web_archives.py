@@ -156,7 +156,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                             [pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     # A block holds a bounded number of bytes, and so of records, however many are selected.
-    blocks = (index.groupBy("file", F.floor(F.col("offset") / BLOCK_BYTES).alias("block"))
+    # Its row is tiny but stands for a large read, so blocks are dealt to a set number of
+    # tasks: by the size of the rows alone, adaptive execution would put them all into one.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.floor(F.col("offset") / BLOCK_BYTES).alias("block")
+    blocks = (index.select("file", block, "offset", "length").repartition(tasks, "file", "block")
+              .groupBy("file", "block")
               .agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("records"))
               .select("file", "records.offset", "records.length"))
     return blocks.mapInArrow(read, RECORD_SCHEMA)
