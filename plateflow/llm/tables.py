@@ -25,3 +25,10 @@ def keep_table(df: DataFrame, job: str) -> DataFrame:
     Later steps share one computation, and an executor lost later costs no recomputation.
     """
     return materialize(df, state_dir(df.sparkSession, job))
+
+
+def bounded_sample(ids: DataFrame, rows: int, seed: int = 0) -> DataFrame:
+    """At most ``rows`` rows of ``ids``, those whose ``doc_id`` hashes lowest: the same ones
+    however the table is dealt, and few enough to broadcast."""
+    return F.broadcast(keep_table(
+        ids.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(rows), "sample"))
