@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from conftest import prose
 
-from plateflow.llm.quality import estimate_rules, posteriors, score_quality
+from plateflow.llm.text_quality import estimate_rules, posteriors, score_quality
 
 
 def test_em_finds_planted_accuracies():
