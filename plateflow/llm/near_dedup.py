@@ -11,7 +11,7 @@ Groups are the connected components of all similar pairs, found without listing
 1. Documents of equal words count once.
 2. In each band bucket every document is compared with one leader of the bucket, the most
    promising leader first; documents already in one group are not compared again.
-3. Buckets that still hold several groups are compared in full across the groups, by samples
+3. Buckets that still hold several groups are compared in full across the groups, by sketches
    and in blocks of bounded size, and what may be similar is verified by text.
 """
 
@@ -39,6 +39,9 @@ BLOCK = 512
 #: Pairs that agree in fewer samples than this share are not similar: four standard
 #: deviations below the threshold of 0.8.
 PROMISING = 0.53
+#: Bytes of a sketch, and the same margin for the similarity it estimates.
+BINS = 512
+SKETCHED = 0.72
 
 
 def _bucket(items: np.ndarray) -> np.ndarray:
@@ -129,16 +132,28 @@ def weighted_samples(items: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return chosen
 
 
+def sketch(items: np.ndarray) -> bytes:
+    """One byte for the lowest shingle of each bin, 0 for an empty bin. Short texts leave most
+    shingles alone in their bins, so the estimate is nearly exact for them."""
+    out = np.zeros(BINS, np.uint8)
+    bins = (items // np.uint64((1 << 64) // BINS)).astype(np.int64)
+    first = np.flatnonzero(np.diff(bins, prepend=-1))  # items are sorted, and so are their bins
+    out[bins[first]] = 1 + items[first] % np.uint64(255)
+    return out.tobytes()
+
+
 def _signatures(docs: DataFrame, weights) -> DataFrame:
-    """``doc_id, words, keys, samples``: a hash of the words, band keys, and short samples."""
+    """``doc_id, words, keys, samples, sketch``; ``words`` is a hash of all words in order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band = np.arange(1, BANDS + 1, dtype=np.uint64)
         for batch in batches:
-            words, keys, short = [], [], []
+            words, keys, short, sketches = [], [], [], []
             for text in batch.column("text"):
                 text = text.as_py()
                 words.append(xxhash.xxh3_128_digest(" ".join(text.split()).encode()))
-                samples = weighted_samples(*weighted_set(text, weights.value))
+                items, heavy = weighted_set(text, weights.value)
+                samples = weighted_samples(items, heavy)
+                sketches.append(sketch(items))
                 key = band
                 for i in range(ROWS):
                     key = mixed(key ^ samples[i::ROWS])
@@ -146,9 +161,10 @@ def _signatures(docs: DataFrame, weights) -> DataFrame:
                 short.append(samples.astype(np.uint32).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(words, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
-                 pa.array(short, pa.binary())], ["doc_id", "words", "keys", "samples"])
+                 pa.array(short, pa.binary()), pa.array(sketches, pa.binary())],
+                ["doc_id", "words", "keys", "samples", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, words binary, keys array<long>, samples binary")
+    return docs.mapInArrow(run, "doc_id long, words binary, keys array<long>, samples binary, sketch binary")
 
 
 def _agreement(a: str, b: str) -> str:
@@ -175,10 +191,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) ->
 
 
 def _across_groups(members: DataFrame) -> DataFrame:
-    """Promising pairs of different groups within a bucket (``key, doc_id, group, samples``).
+    """Promising pairs of different groups in a bucket (``key, doc_id, group, keys, sketch``).
 
     A bucket of n documents is cut into blocks, and every pair of blocks meets in a task; a
-    task holds two blocks at a time however large the bucket is.
+    task holds two blocks at a time however large the bucket is. A pair that shares several
+    buckets comes from the first of them only.
     """
     sizes = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b"))
              .where("a != b").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
@@ -186,17 +203,26 @@ def _across_groups(members: DataFrame) -> DataFrame:
     dealt = (members.join(sizes, "key").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-                     "doc_id", "group", "samples"))
+                     "doc_id", "group", "keys", "sketch"))
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
+        key, i, j = (rows.column(c)[0].as_py() for c in ("key", "i", "j"))
         doc, group, own = (rows.column(c).to_numpy() for c in ("doc_id", "group", "own"))
-        samples = np.frombuffer(b"".join(rows.column("samples").to_pylist()), np.uint32).reshape(-1, SAMPLES)
-        first = own == rows.column("i")[0].as_py()
-        second = own == rows.column("j")[0].as_py()
-        agree = sum((samples[first, k][:, None] == samples[second, k]).astype(np.int16) for k in range(SAMPLES))
-        x, y = np.nonzero((agree >= PROMISING * SAMPLES) & (group[first][:, None] != group[second]))
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[first][x], doc[second][y])),
-                                           pa.array(np.maximum(doc[first][x], doc[second][y]))], ["u", "v"])
+        keys = np.stack(rows.column("keys").to_numpy())
+        bins = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
+        first, second = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        found: list[np.ndarray] = []
+        for x in first:
+            y = second[(group[second] != group[x]) & ((doc[second] > doc[x]) | (i != j))]
+            if not len(y):
+                continue
+            used = np.count_nonzero(bins[y] | bins[x], axis=1)
+            agree = np.count_nonzero((bins[y] == bins[x]) & (bins[x] > 0), axis=1)
+            y = y[agree >= SKETCHED * used]
+            y = y[keys[x][(keys[y] == keys[x]).argmax(1)] == key]
+            found.append(np.stack([np.minimum(doc[x], doc[y]), np.maximum(doc[x], doc[y])]))
+        u, v = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -212,7 +238,7 @@ def _across_groups(members: DataFrame) -> DataFrame:
             yield compare(held)
 
     return (dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInArrow(run, "u long, v long").distinct())
+            .mapInArrow(run, "u long, v long"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -264,7 +290,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     groups = components(links)
     rest = _across_groups(grouped(members.select("key", "doc_id"), "doc_id", groups, "group")
-                          .join(samples, "doc_id"))
+                          .join(own.select("doc_id", "keys", "sketch"), "doc_id"))
     rest = rest.join(pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")), ["u", "v"], "left_anti")
     links = links.unionByName(tables.keep_table(_verified(rest, texts, weights, threshold), "near_dedup"))
     return (grouped(copies, "first", components(links), "group_id").select("doc_id", "group_id"))

@@ -9,7 +9,7 @@ import numpy as np
 from conftest import prose
 
 from plateflow.llm.components import components
-from plateflow.llm.near_dedup import BUCKETS, near_duplicates, similarity, weighted_samples, weighted_set
+from plateflow.llm.near_dedup import near_duplicates, shingle_weights, similarity, weighted_samples, weighted_set
 
 
 def joined(nodes, links) -> dict:
@@ -54,14 +54,11 @@ def test_groups_match_brute_force(spark, odd_documents):
             copy = [("edit" + str(r.random())) if r.random() < 0.015 else w for w in words]
             texts[len(texts)] = "  ".join(copy)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    even = np.ones(BUCKETS, np.float32)
-    sets = {i: weighted_set(t, even) for i, t in texts.items()}
+    weights = shingle_weights(docs)
+    sets = {i: weighted_set(t, weights) for i, t in texts.items()}
     links = [(i, j) for i, j in itertools.combinations(texts, 2) if similarity(sets[i], sets[j]) >= 0.8]
     got = {x.doc_id: x.group_id for x in near_duplicates(docs).collect()}
-    want = joined(texts, links)
-    assert set(got) == set(want)
-    # Shingles of the large family weigh less, which may part a pair close to the threshold.
-    assert sum(got[i] != want[i] for i in texts) <= 2
+    assert got == joined(texts, links)
 
 
 def test_odd_documents(odd_documents, no_documents):
