@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.llm import tables
+from plateflow.llm.arrays import sum_over_tasks
 from plateflow.llm.components import components
 from plateflow.llm.words import mixed, shingles, word_hashes
 
 BANDS, ROWS = 12, 3
 SAMPLES = BANDS * ROWS
-#: Document counts are kept for this many hashed shingles, in chunks.
-BUCKETS, CHUNK = 1 << 20, 1 << 12
+#: Document counts are kept for this many hashed shingles.
+BUCKETS = 1 << 20
 #: Documents of a bucket that meet in one task.
 BLOCK = 512
 #: Pairs that agree in fewer samples than this share are not similar: four standard
@@ -54,35 +55,18 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
     Shingles in up to a twentieth of the documents weigh 1, more common ones down to 0.5. The
     counts travel as arrays of fixed length, so their size does not depend on the corpus.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = np.zeros(BUCKETS, np.int64), 0
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        held = np.zeros(BUCKETS + 1, np.int64)
         for batch in batches:
             for text in batch.column("text"):
                 held[np.unique(_bucket(shingles(word_hashes(text.as_py()))))] += 1
-                n += 1
-        parts = held.reshape(-1, CHUNK)
-        full = np.flatnonzero(parts.any(1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([*full, -1], pa.int32()), pa.array([*(parts[i].tobytes() for i in full),
-                                                          np.int64(n).tobytes()], pa.binary())], ["chunk", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(
-            [s.tobytes() for s in sums.values()], pa.binary())], ["chunk", "counts"])
-
-    schema = "chunk int, counts binary"
-    sums = {r.chunk: np.frombuffer(r.counts, np.int64) for r in
-            docs.mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect()}
-    total = max(1, int(sums.pop(-1, np.zeros(1))[0]))
-    held = np.ones(BUCKETS)
-    for chunk, counts in sums.items():
-        held[chunk * CHUNK:(chunk + 1) * CHUNK] = np.maximum(counts, 1)
-    return np.clip(np.log(total / held) / np.log(20), 0.5, 1.0).astype(np.float32) if total > 20 \
-        else np.ones(BUCKETS, np.float32)
+                held[BUCKETS] += 1
+        return held
+
+    *held, total = sum_over_tasks(docs, count, BUCKETS + 1)
+    if total <= 20:
+        return np.ones(BUCKETS, np.float32)
+    return np.clip(np.log(total / np.maximum(held, 1)) / np.log(20), 0.5, 1.0).astype(np.float32)
 
 
 def weighted_set(text: str, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
