@@ -28,7 +28,7 @@ TERMS, DIMENSIONS, PASSAGE = 1 << 13, 96, 32
 WINDOWS = (8, 12, 16, 24, 32, 48, 64, 96, 128)
 STEP = 4
 #: Words that are embedded at a time.
-SLAB = 1 << 16
+SLAB = 1 << 15
 #: Benchmark items of one search over the documents.
 ITEMS = 20_000
 SCHEMA = "doc_id long, item_id long, first_word int, cosine double, common double"
@@ -57,6 +57,11 @@ def _slabs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, int]
         yield words, starts, at
 
 
+def _padded(terms: np.ndarray, step: int) -> np.ndarray:
+    """Whole steps: the last word repeats as often as needed."""
+    return np.pad(terms, (0, -len(terms) % step), "edge").astype(np.intp)
+
+
 def term_weights(numbered: DataFrame) -> np.ndarray:
     """Inverse document frequency of the hashed words, over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -74,35 +79,36 @@ def term_weights(numbered: DataFrame) -> np.ndarray:
 
 
 def projection(numbered: DataFrame, idf: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Word vectors from a randomised decomposition of the passage matrix A.
+    """Word vectors, one column for each hashed word, from a randomised decomposition of the
+    passage matrix A.
 
     One pass multiplies random vectors by A'A; the Nystrom formula turns the result into the
     leading right singular vectors. They are divided by their singular values, so that
     directions that all texts share do not drown the others.
     """
-    trial = np.random.default_rng(seed).standard_normal((TERMS, DIMENSIONS)).astype(np.float32)
+    trial = np.random.default_rng(seed).standard_normal((DIMENSIONS, TERMS)).astype(np.float32)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros((TERMS, DIMENSIONS))
-        weighted = trial * idf[:, None]
+        total = np.zeros((DIMENSIONS, TERMS))
+        weighted = trial * idf
         for batch in batches:
             for words, _, at in _slabs(batch):
-                terms = words[at:at + SLAB] % TERMS
-                y = np.add.reduceat(weighted[terms], np.arange(0, len(terms), PASSAGE))
+                terms = _padded(words[at:at + SLAB] % TERMS, PASSAGE)
+                y = np.stack([row.take(terms).reshape(-1, PASSAGE).sum(1) for row in weighted])
                 # Passages count alike: the squared length of y estimates that of its row of A.
-                y *= DIMENSIONS / np.maximum((y * y).sum(1, keepdims=True), 1e-12)
-                order = np.argsort(terms, kind="stable")
-                found, first = np.unique(terms[order], return_index=True)
-                total[found] += np.add.reduceat(y[order // PASSAGE], first) * idf[found, None]
-        return total.reshape(-1)
+                y *= DIMENSIONS / np.maximum((y * y).sum(0), 1e-12)
+                for row, own in zip(total, y):
+                    row += np.bincount(terms, np.repeat(own, PASSAGE), TERMS)
+        return (total * idf).reshape(-1)
 
-    product = sum_over_tasks(numbered, multiply, TERMS * DIMENSIONS, "float32").reshape(TERMS, DIMENSIONS)
+    product = sum_over_tasks(numbered, multiply, TERMS * DIMENSIONS, "float32").reshape(DIMENSIONS, TERMS).T
+    trial = trial.T
     product = product.astype(np.float64)
     shift = 1e-6 * (np.linalg.norm(product) + 1)
     core = trial.T @ product + shift * (trial.T @ trial)
     half = np.linalg.cholesky((core + core.T) / 2)
     vectors, values, _ = np.linalg.svd(np.linalg.solve(half, (product + shift * trial).T).T, full_matrices=False)
-    return (vectors / np.maximum(values, 1e-3 * values[0]) * idf[:, None] * values[0]).astype(np.float32)
+    return (vectors / np.maximum(values, 1e-3 * values[0]) * idf[:, None] * values[0]).astype(np.float32).T.copy()
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -119,7 +125,8 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-12)
+    """Columns of length 1."""
+    return x / np.maximum(np.sqrt((x * x).sum(0)), 1e-12)
 
 
 class Items:
@@ -137,20 +144,22 @@ class Items:
             window = max(w for w in WINDOWS if w <= len(words))
             kept.setdefault(window, []).append((item_id, words, set(word_numbers(sentences[-1]).tolist())))
         for window, items in kept.items():
-            embedded = np.stack([vectors[w % TERMS].sum(0) for _, w, _ in items])
+            embedded = np.stack([vectors[:, w % TERMS].sum(1) for _, w, _ in items], 1)
             self.by_window[window] = items, _unit(embedded).T.copy()
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, tuple, float]]:
         """``(first word, item, cosine)`` of all windows close to an item."""
-        sums = np.add.reduceat(self.vectors[words % TERMS], np.arange(0, len(words), STEP))
-        total = np.concatenate([np.zeros((1, DIMENSIONS), np.float32), np.cumsum(sums, 0, dtype=np.float32)])
+        terms = _padded(words % TERMS, STEP)
+        total = np.zeros((DIMENSIONS, len(terms) // STEP + 1), np.float32)
+        for row, vector in zip(total, self.vectors):
+            each = vector.take(terms)
+            np.cumsum(each[0::STEP] + each[1::STEP] + each[2::STEP] + each[3::STEP], out=row[1:])
         for window, (items, vectors) in self.by_window.items():
-            size = min(window // STEP, len(sums))
+            size = min(window // STEP, total.shape[1] - 1)
             step = max(1, window // 4 // STEP)
-            starts = np.arange(0, len(sums) - size + step, step).clip(max=len(sums) - size)
-            cosine = _unit(total[starts + size] - total[starts]) @ vectors
-            for i, j in zip(*np.nonzero(cosine >= COSINE)):
-                yield int(starts[i]) * STEP, items[j], float(cosine[i, j])
+            cosine = vectors @ _unit(total[:, size::step] - total[:, :total.shape[1] - size:step])
+            for j, i in zip(*np.nonzero(cosine >= COSINE)):
+                yield int(i) * step * STEP, items[j], float(cosine[j, i])
 
 
 #: Candidates are windows at least this close to an item. A window that holds two thirds of an

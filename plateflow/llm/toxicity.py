@@ -210,6 +210,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     return tables.texts(docs).mapInArrow(run, SCORE_SCHEMA)
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns. Each task
+    filters its own rows, so texts are not shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        scores = Remembered(model.word_score)
+        for batch in batches:
+            evidence = [model.evidence(*model.passages(t.as_py() or "", scores)) for t in batch.column("text")]
+            yield batch.filter(pa.array([model.probability(e) < threshold for e in evidence], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Documents whose labels are never learnt from."""
     return F.crc32(doc_id.cast("string")) % 4 == 2
