@@ -157,7 +157,8 @@ class Items:
         for window, (items, vectors) in self.by_window.items():
             size = min(window // STEP, total.shape[1] - 1)
             step = max(1, window // 4 // STEP)
-            cosine = vectors @ _unit(total[:, size::step] - total[:, :total.shape[1] - size:step])
+            windows = total[:, size::step] - total[:, :total.shape[1] - size:step]
+            cosine = vectors @ windows / np.maximum(np.sqrt(np.einsum("ij,ij->j", windows, windows)), 1e-12)
             for j, i in zip(*np.nonzero(cosine >= COSINE)):
                 yield int(i) * step * STEP, items[j], float(cosine[j, i])
 

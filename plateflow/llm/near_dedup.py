@@ -245,9 +245,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                             .dropDuplicates(["doc_id"]), "near_dedup")
 
     members = own.select(F.explode("keys").alias("key"), "doc_id")
-    # Similar documents share many buckets; with up to three leaders among these a group is
-    # tried from several sides, and each document meets few leaders.
-    leaders = (members.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id", F.pmod("key", F.lit(3)))).alias("u"),
+    # Buckets of similar documents tend to have the same leader, so each document meets few.
+    leaders = (members.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("u"),
                                           F.count("*").alias("n")).where("n > 1").drop("n"))
     members = tables.keep_table(members.join(leaders, "key"), "near_dedup")
     samples = own.select("doc_id", "samples")
