@@ -272,9 +272,15 @@ def labelled_windows(texts: list[str], n: int = 6000, length: int = 64, seed: in
 
 
 def _plausible(kind: str, span: str) -> bool:
-    digits = sum(c in "0123456789" for c in span)
-    return {"email": "@" in span and "." in span, "ip": span.count(".") == 3 and digits >= 4,
-            "card": 13 <= digits <= 19, "phone": 10 <= digits <= 15 and not span.isdigit()}[kind]
+    """Whether a tagged span can be of its kind: keys and serial numbers look alike to the
+    tagger, but hold letters or fail the check digit."""
+    digits = re.sub("[^0-9]", "", span)
+    if kind == "email":
+        return bool(re.fullmatch(r"[^\s@]+ ?@ ?[^\s@]+\.[^\s@]+", span))
+    if kind == "card":
+        return bool(re.fullmatch(r"[0-9][0-9 .-]+[0-9]", span)) and 13 <= len(digits) <= 19 and luhn(digits)
+    return (kind == "phone" and bool(re.fullmatch(r"[+(]?[0-9][0-9 ().-]+[0-9]", span))
+            and 10 <= len(digits) <= 15 and digits != span)
 
 
 def added_spans(text: str, tags: np.ndarray, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
