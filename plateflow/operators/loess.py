@@ -31,7 +31,7 @@ def _det3(m):
 
 def _weighted(h: Column, x0: Column):
     def weigh(p):
-        u = (p["x"] - x0) / h
+        u = F.try_divide(p["x"] - x0, h)  # no spread: no weights and no fit
         au = F.abs(u)
         w = F.when(au < 1, F.pow(1 - au * au * au, 3)).otherwise(F.lit(0.0))
         return F.struct(p["x"].alias("x"), p["y"].alias("y"), u.alias("u"), w.alias("w"))
@@ -70,11 +70,11 @@ def local_fit(df: DataFrame, x0: str, span: float = SPAN, prefix: str = "") -> D
     df = df.withColumn(prefix + "det", det).withColumn(prefix + "num", num)
     ok = (c("h").isNotNull() & (c("h") > 0) & (c("distinct_x") >= 3) & (c("det") != 0))
     df = df.withColumn(prefix + "ok", ok)
-    df = df.withColumn(prefix + "fit", F.when(c("ok"), c("num") / c("det")))
+    df = df.withColumn(prefix + "fit", F.when(c("ok"), F.try_divide(c("num"), c("det"))))
     # First row of the inverse normal matrix: cofactors of the first column over det.
-    df = (df.withColumn(prefix + "c0", (s[2] * s[4] - s[3] * s[3]) / c("det"))
-          .withColumn(prefix + "c1", -(s[1] * s[4] - s[2] * s[3]) / c("det"))
-          .withColumn(prefix + "c2", (s[1] * s[3] - s[2] * s[2]) / c("det")))
+    df = (df.withColumn(prefix + "c0", F.try_divide(s[2] * s[4] - s[3] * s[3], c("det")))
+          .withColumn(prefix + "c1", F.try_divide(s[2] * s[3] - s[1] * s[4], c("det")))
+          .withColumn(prefix + "c2", F.try_divide(s[1] * s[3] - s[2] * s[2], c("det"))))
     return df
 
 
@@ -131,7 +131,7 @@ def loess_band(standards: DataFrame, keys: Sequence[str] = ("plate_id", "read"),
                   F.count("fit").alias("n_ok"))
              .where(F.col("n_ok") == F.col("n_fit"))
              .withColumn("dof", F.col("n_fit") - F.col("trace"))
-             .withColumn("s", F.when(F.col("dof") > 0, F.sqrt(F.col("rss") / F.col("dof")))))
+             .withColumn("s", F.when(F.col("dof") > 0, F.sqrt(F.try_divide("rss", "dof")))))
     tq = t_quantile_column(0.5 + level / 2.0)
     scale = scale.withColumn("t", tq(F.col("dof")))
     g = local_fit(_grid(pts), "x", span).join(scale.select(*keys, "s", "t"), list(keys), "left")

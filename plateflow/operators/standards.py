@@ -22,7 +22,7 @@ from plateflow.functions.labels import (bracket_concentration, is_labelled_stand
 
 
 def series_concentration(start_conc: F.Column, factor: F.Column, level: F.Column) -> F.Column:
-    return start_conc / F.pow(factor, level - 1)
+    return F.try_divide(start_conc, F.pow(factor, level - 1))
 
 
 def dilution_series_levels(config: DataFrame, levels: int = 8) -> DataFrame:

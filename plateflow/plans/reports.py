@@ -21,7 +21,7 @@ from plateflow.functions.numbers import number_text, parse_dilution_number
 from plateflow.operators.grids import layout_wells
 from plateflow.operators.reports import (VISIT_COLUMNS, VISITS, pad_to_roster, roster,
                                          visit_cells, workbook_names)
-from plateflow.plans.common import workbooks
+from plateflow.plans.common import plate_config, workbooks
 from plateflow.session import state_dir
 from plateflow.plans import sqlparts as Q
 from plateflow.sources import sinks, tables
@@ -141,7 +141,7 @@ def multiplex_report(spark: SparkSession, tables_dir: str,
 
 def panel_analytes(spark: SparkSession, tables_dir: str, first: int = 5) -> DataFrame:
     """The first ``first`` analytes of each multiplex workbook's panel (split on ``"; "``)."""
-    cfg = workbooks(spark, tables_dir, "multiplex")
+    cfg = plate_config(spark, tables_dir).where(F.col("assay") == "multiplex")
     return (cfg.select("plate_id", F.posexplode(F.split(F.col("panel"), "; ")).alias("k", "analyte"))
             .where(F.col("k") < first).select("plate_id", "analyte").distinct())
 
@@ -149,14 +149,14 @@ def panel_analytes(spark: SparkSession, tables_dir: str, first: int = 5) -> Data
 def fixed_panel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocks for the first five panel analytes, bare patient labels, a roster of 106.
 
-    Lock files (``~`` in the file name) hold no data and are skipped, as in the directory jobs.
+    Every multiplex plate of the catalogue has its blocks, also one without any data yet.
     """
     analytes = panel_analytes(spark, tables_dir)
     rows = (multiplex_rows(spark, tables_dir, analytes)
             .join(analytes.select("plate_id").distinct(), "plate_id", "left_semi")
             .withColumn("patient", patient_bare(F.col("label")))
             .withColumn("visit", first_visit(F.col("label"))))
-    plates = workbooks(spark, tables_dir, "multiplex")
+    plates = plate_config(spark, tables_dir).where(F.col("assay") == "multiplex")
     expected = (roster(plates, F.lit(GT_ROSTER_SIZE)).join(analytes, "plate_id", "inner"))
     return _multiplex_report(rows, expected).select(
         "plate_id", "analyte", "patient", "name", *VISIT_COLUMNS)
@@ -262,12 +262,12 @@ SELECT r.plate_id, b.output_name, r.analyte, r.patient, r.name, r.t1, r.t2, r.t3
 FROM report r JOIN books b ON b.plate_id = r.plate_id"""
 
 _FIXED_PANEL = Q.multiplex_report(
-    "SELECT plate_id, 106 AS roster_size FROM books WHERE assay = 'multiplex'",
+    "SELECT plate_id, 106 AS roster_size FROM assay_plates WHERE assay = 'multiplex'",
     """SELECT DISTINCT plate_id, analyte FROM (
          SELECT plate_id, unnest(string_split(panel, '; ')) AS analyte,
                 unnest(range(len(string_split(panel, '; ')))) AS k
-         FROM books WHERE assay = 'multiplex') WHERE k < 5""",
-    Q.patient_bare("label"), Q.first_visit("label"))
+         FROM assay_plates WHERE assay = 'multiplex') WHERE k < 5""",
+    Q.patient_bare("label"), Q.first_visit("label"), padded="FROM r_analytes")
 
 FIXED_PANEL_MULTIPLEX_REPORT_SQL = f"""
 WITH {_FIXED_PANEL}

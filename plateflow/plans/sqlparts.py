@@ -194,12 +194,14 @@ def visit_lists(value: str, order: str) -> str:
         f"AND {value} IS NOT NULL) AS t{k}" for k in range(1, 5))
 
 
-def multiplex_report(books: str, analytes: str, patient: str, visit: str) -> str:
+def multiplex_report(books: str, analytes: str, patient: str, visit: str,
+                     padded: str = "SELECT DISTINCT plate_id, analyte FROM r_rows") -> str:
     """CTEs ending in ``report``: roster-padded visit cells per plate, analyte and patient.
 
     ``patient`` and ``visit`` are SQL expressions over the layout ``label``.
     ``books`` lists the plates with ``roster_size``; ``analytes`` (plate_id, analyte) the
-    analytes a plate reports and a layout-only well counts for.
+    analytes a plate reports and a layout-only well counts for; ``padded`` those that get rows
+    for the whole roster.
     """
     return f"""{MX_JOINED},{BOOKS},
 r_books AS ({books}),
@@ -224,7 +226,7 @@ r_cells AS (
   FROM r_parsed GROUP BY plate_id, analyte, patient),
 r_expected AS (
   SELECT b.plate_id, a.analyte, CAST(k AS INTEGER) AS patient
-  FROM r_books b JOIN (SELECT DISTINCT plate_id, analyte FROM r_rows) a ON a.plate_id = b.plate_id,
+  FROM r_books b JOIN ({padded}) a ON a.plate_id = b.plate_id,
        range(1, 211) t(k)
   WHERE k <= b.roster_size),
 report AS (
