@@ -12,7 +12,9 @@ Groups are the connected components of all similar pairs, found without listing
 2. In each band bucket every document is compared with one leader of the bucket, the most
    promising leader first; documents already in one group are not compared again.
 3. Buckets that still hold several groups are compared in full across the groups, by sketches
-   and in blocks of bounded size, and what may be similar is verified by text.
+   and in blocks of bounded size, and what may be similar is verified by text. A first pass
+   verifies only the closest partner of each document, which joins most groups of a large
+   family; a second pass verifies every pair that still lies in two groups.
 """
 
 from __future__ import annotations
@@ -174,8 +176,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) ->
             .select("u", "v", "a", "b").mapInArrow(run, "u long, v long"))
 
 
-def _across_groups(members: DataFrame) -> DataFrame:
-    """Promising pairs of different groups in a bucket (``key, doc_id, group, keys, sketch``).
+def _across_groups(members: DataFrame, closest: bool) -> DataFrame:
+    """Promising pairs of different groups in a bucket (``key, doc_id, group, keys, sketch``):
+    all of them, or the ``closest`` one of each document and block.
 
     A bucket of n documents is cut into blocks, and every pair of blocks meets in a task; a
     task holds two blocks at a time however large the bucket is. A pair that shares several
@@ -202,8 +205,11 @@ def _across_groups(members: DataFrame) -> DataFrame:
                 continue
             used = np.count_nonzero(bins[y] | bins[x], axis=1)
             agree = np.count_nonzero((bins[y] == bins[x]) & (bins[x] > 0), axis=1)
-            y = y[agree >= SKETCHED * used]
-            y = y[keys[x][(keys[y] == keys[x]).argmax(1)] == key]
+            near = agree / np.maximum(used, 1)
+            here = (near >= SKETCHED) & (keys[x][(keys[y] == keys[x]).argmax(1)] == key)
+            y, near = y[here], near[here]
+            if closest and len(y):
+                y = y[[near.argmax()]]
             found.append(np.stack([np.minimum(doc[x], doc[y]), np.maximum(doc[x], doc[y])]))
         u, v = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
         return pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
@@ -271,11 +277,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     links = links.unionByName(tables.keep_table(
         _verified(apart.select("u", "v"), texts, weights, threshold), "near_dedup"))
 
-    groups = components(links)
-    rest = _across_groups(grouped(members.select("key", "doc_id"), "doc_id", groups, "group")
-                          .join(own.select("doc_id", "keys", "sketch"), "doc_id"))
-    rest = rest.join(pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")), ["u", "v"], "left_anti")
-    links = links.unionByName(tables.keep_table(_verified(rest, texts, weights, threshold), "near_dedup"))
+    seen = pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+    sketches = own.select("doc_id", "keys", "sketch")
+    for closest in (True, False):
+        placed = grouped(members.select("key", "doc_id"), "doc_id", components(links), "group")
+        rest = tables.keep_table(_across_groups(placed.join(sketches, "doc_id"), closest)
+                                 .join(seen, ["u", "v"], "left_anti"), "near_dedup")
+        links = links.unionByName(tables.keep_table(_verified(rest, texts, weights, threshold), "near_dedup"))
+        seen = seen.unionByName(rest)
     return (grouped(copies, "first", components(links), "group_id").select("doc_id", "group_id"))
 
 
