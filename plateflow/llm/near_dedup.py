@@ -176,8 +176,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) ->
             .select("u", "v", "a", "b").mapInArrow(run, "u long, v long"))
 
 
-def _across_groups(members: DataFrame, closest: bool) -> DataFrame:
-    """Promising pairs of different groups in a bucket (``key, doc_id, group, keys, sketch``):
+def _across_groups(members: DataFrame, sketches: DataFrame, closest: bool) -> DataFrame:
+    """Promising pairs of different groups in a bucket of ``members`` (``key, doc_id, group``):
     all of them, or the ``closest`` one of each document and block.
 
     A bucket of n documents is cut into blocks, and every pair of blocks meets in a task; a
@@ -190,7 +190,8 @@ def _across_groups(members: DataFrame, closest: bool) -> DataFrame:
     dealt = (members.join(sizes, "key").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-                     "doc_id", "group", "keys", "sketch"))
+                     "doc_id", "group")
+             .join(sketches, "doc_id"))
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         key, i, j = (rows.column(c)[0].as_py() for c in ("key", "i", "j"))
@@ -281,7 +282,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     sketches = own.select("doc_id", "keys", "sketch")
     for closest in (True, False):
         placed = grouped(members.select("key", "doc_id"), "doc_id", components(links), "group")
-        rest = tables.keep_table(_across_groups(placed.join(sketches, "doc_id"), closest)
+        rest = tables.keep_table(_across_groups(placed, sketches, closest)
                                  .join(seen, ["u", "v"], "left_anti"), "near_dedup")
         links = links.unionByName(tables.keep_table(_verified(rest, texts, weights, threshold), "near_dedup"))
         seen = seen.unionByName(rest)
