@@ -102,7 +102,7 @@ def dual_read_dna_quantify(spark: SparkSession, tables_dir: str,
                                       ["top_pos", "bottom_pos"])
     table = sinks.materialize(numbered.select("plate_id", "row", "sample", "concentration"),
                               f"{out}/table")
-    sinks.write_per_group(table, f"{out}/csv", "plate_id", ["row"], null_value="NA")
+    sinks.write_per_group(table, f"{out}/csv", ["plate_id"], ["row"], null_value="NA")
     return table.select("plate_id", "sample", "concentration")
 
 

@@ -166,7 +166,7 @@ def directory_singleplex_report(spark: SparkSession, tables_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """The single-analyte directory job: every workbook's report, one CSV per workbook.
 
-    Writes ``out_dir/table`` (the typed report) and ``out_dir/csv/output_name=<name>/``;
+    Writes ``out_dir/table`` (the typed report) and ``out_dir/csv/output_name=<name>/plate_id=<id>/``;
     ``out_dir`` defaults to a fresh folder under the checkpoint folder. Returns the report.
     """
     out = out_dir or state_dir(spark, "singleplex_reports")
@@ -194,15 +194,16 @@ def fixed_panel_multiplex_report(spark: SparkSession, tables_dir: str,
 
 
 def write_directory_report(report: DataFrame, out_dir: str) -> None:
-    """One CSV per workbook, named by ``output_name``; analytes stacked, NULL as empty."""
+    """One CSV per workbook, below its ``output_name`` and plate, so workbooks of the same name in
+    different folders stay apart; analytes stacked, NULL as empty."""
     sort = [c for c in ("analyte", "patient") if c in report.columns]
-    sinks.write_per_group(report.drop("plate_id"), out_dir, "output_name", sort)
+    sinks.write_per_group(report, out_dir, ["output_name", "plate_id"], sort)
 
 
 def write_plate_report(report: DataFrame, out_dir: str) -> None:
     """One CSV per plate (``plate_id=<id>/``), analytes stacked, NULL as empty."""
     sort = [c for c in ("analyte", "patient") if c in report.columns]
-    sinks.write_per_group(report, out_dir, "plate_id", sort)
+    sinks.write_per_group(report, out_dir, ["plate_id"], sort)
 
 
 def singleplex_wells(spark: SparkSession, tables_dir: str) -> DataFrame:

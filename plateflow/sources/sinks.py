@@ -9,17 +9,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 
-def write_per_group(df: DataFrame, out_dir: str, group: str, sort: Sequence[str] = (),
+def write_per_group(df: DataFrame, out_dir: str, group: Sequence[str], sort: Sequence[str] = (),
                     null_value: str = "", mode: str = "overwrite") -> None:
-    """Write one CSV per value of ``group`` (a folder ``<group>=<value>/`` holding one file).
+    """Write one CSV per value of the ``group`` columns (folders ``<column>=<value>/``, one file each).
 
     Rows are hash-partitioned on the group, so each group's rows land in one task and one
     file, sorted within it; a group is one workbook or plate, so its size is bounded. NULL is
     written as ``null_value``; quotes are escaped by doubling and spaces are kept.
     """
     ordered = [F.col(c).asc_nulls_last() for c in sort]
-    (df.repartition(group).sortWithinPartitions(group, *ordered)
-     .write.mode(mode).partitionBy(group)
+    (df.repartition(*group).sortWithinPartitions(*group, *ordered)
+     .write.mode(mode).partitionBy(*group)
      .option("header", True).option("escape", '"').option("nullValue", null_value)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(out_dir))
