@@ -10,16 +10,18 @@ sentence, has to be there as well.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.llm import tables
 from plateflow.llm.arrays import sum_over_tasks
-from plateflow.llm.words import word_hashes
+from plateflow.llm.words import Remembered
 from plateflow.sources.tables import read_table
 
 #: Hashed words in the decomposition, its dimensions, and the words of a passage.
@@ -34,18 +36,38 @@ ITEMS = 20_000
 SCHEMA = "doc_id long, item_id long, first_word int, cosine double, common double"
 
 
+def _number(word: str) -> int:
+    """A number from 1 for a word whatever its case and punctuation, 0 for punctuation alone.
+    Symbols that stand alone, as in formulas, are words."""
+    plain = ("".join(filter(str.isalnum, word.casefold()))
+             or "".join(c for c in word if unicodedata.category(c)[0] == "S"))
+    return 1 + xxhash.xxh3_64_intdigest(plain.encode()) % 0xFFFF if plain else 0
+
+
+_NUMBERS = Remembered(_number)
+
+
 def word_numbers(text: str) -> np.ndarray:
-    return (word_hashes(text) >> np.uint64(48)).astype(np.uint16)
+    """The numbers of all words of the text, without punctuation that stands alone."""
+    numbers = _NUMBERS.array(text.split(), np.uint16)
+    return numbers[numbers > 0]
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``doc_id, words``: two bytes for each word, which the later passes read instead of text."""
+    """``doc_id, words, gaps``: two bytes for each word, which the later passes read instead of
+    text, and before which of these words punctuation stands alone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            words, gaps = [], []
+            for text in batch.column("text"):
+                numbers = _NUMBERS.array(text.as_py().split(), np.uint16)
+                alone = np.flatnonzero(numbers == 0)
+                words.append(numbers[numbers > 0].tobytes())
+                gaps.append((alone - np.arange(len(alone))).astype(np.int32).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([word_numbers(t.as_py()).tobytes() for t in batch.column("text")],
-                                                  pa.binary())], ["doc_id", "words"])
-    return docs.mapInArrow(run, "doc_id long, words binary")
+                [batch.column("doc_id"), pa.array(words, pa.binary()), pa.array(gaps, pa.binary())],
+                ["doc_id", "words", "gaps"])
+    return docs.mapInArrow(run, "doc_id long, words binary, gaps binary")
 
 
 def _slabs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -171,7 +193,7 @@ COSINE = 0.6
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.7, answer: float = 0.5) -> DataFrame:
     """``doc_id, item_id, first_word, cosine, common``: each benchmark item in each document.
 
-    ``common`` is the share of the item's words that the document repeats in order within one
+    Case and punctuation do not count. ``common`` is the share of the item's words that the document repeats in order within one
     and a half times the item's length, at least ``least``; ``answer`` is the least share of
     the words of its last sentence. An item of fewer than eight words is too short to tell that
     it was copied, and is in no document. Items are searched
@@ -191,6 +213,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.7, an
             known = Items(*shared.value)
             for batch in batches:
                 ids = batch.column("doc_id").to_pylist()
+                gaps = batch.column("gaps")
                 best: dict[tuple[int, int], tuple] = {}
                 for words, starts, at in _slabs(batch):
                     for first, (item_id, item, last), cosine in known.candidates(words[at:at + SLAB + WINDOWS[-1]]):
@@ -201,9 +224,11 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.7, an
                         common = common_words(item, text) / len(item)
                         if common >= least and len(last & set(text.tolist())) >= answer * len(last):
                             best[doc, item_id] = max(best.get((doc, item_id), (0,)), (common, cosine, low - int(starts[doc])))
+                places = [b[2] + int(np.searchsorted(np.frombuffer(gaps[d].as_py(), np.int32), b[2], "right"))
+                          for (d, _), b in best.items()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([ids[d] for d, _ in best], pa.int64()), pa.array([i for _, i in best], pa.int64()),
-                     pa.array([b[2] for b in best.values()], pa.int32()), pa.array([b[1] for b in best.values()], pa.float64()),
+                     pa.array(places, pa.int32()), pa.array([b[1] for b in best.values()], pa.float64()),
                      pa.array([b[0] for b in best.values()], pa.float64())],
                     ["doc_id", "item_id", "first_word", "cosine", "common"])
 

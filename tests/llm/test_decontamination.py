@@ -42,6 +42,17 @@ def test_planted_items(spark):
     assert {(x.doc_id, x.item_id) for x in found} == planted
 
 
+def test_case_and_punctuation_do_not_count(spark):
+    item = prose(1, 32) + "."
+    loud = " ".join(f"{w}!! --" for w in item.upper().split())
+    docs = [(1, f"{prose(2, 60)} {item.upper()} {prose(3, 60)}"), (2, f"{prose(4, 60)} {loud} {prose(5, 60)}"),
+            (3, prose(6, 200).upper())]
+    docs += [(i, prose(3000 + i, 300)) for i in range(10, 110)]
+    found = find_benchmark(spark.createDataFrame(docs, "doc_id long, text string"),
+                           spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {(x.doc_id, x.item_id, x.common) for x in found} == {(1, 7, 1.0), (2, 7, 1.0)}
+
+
 def test_odd_documents(spark, odd_documents, no_documents):
     items = spark.createDataFrame([(1, None), (2, ""), (3, prose(3, 90)), (4, "one"), (4, prose(2, 80))],
                                   "item_id long, text string")
