@@ -2,8 +2,9 @@
 
 Short passages of all documents are weighed by TF-IDF over hashed words. A randomised singular
 value decomposition of that matrix, in one pass over the documents, gives a projection in which
-passages on the same words lie close. Windows of every document are compared with every
-benchmark item of about their length by cosine. Each candidate is then read word by word: the
+passages on the same words lie close. Windows of every document are compared by cosine with
+equally long pieces that cover each benchmark item. Candidates that hold enough of the item's
+words in any order are then read word by word: the
 longest common subsequence has to cover most of the item, and the item's answer, its last
 sentence, has to be there as well.
 """
@@ -151,12 +152,36 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.sqrt((x * x).sum(0)), 1e-12)
 
 
+#: Words that are compared at a time with those of an item.
+COMPARED = 1 << 18
+
+
+def may_hold(item: np.ndarray, words: np.ndarray, low: np.ndarray, high: np.ndarray, least: float) -> np.ndarray:
+    """Whether each range of ``words`` has the ``least`` share of the item's words, in any order:
+    no range that has them in order is left out."""
+    distinct, counts = np.unique(item, return_counts=True)
+    place = np.full(1 << 16, len(distinct), np.int32)
+    place[distinct] = np.arange(len(distinct))
+    span = int((high - low).max())
+    rows = max(1, COMPARED // span)
+    out = []
+    for at in range(0, len(low), rows):
+        index = low[at:at + rows, None] + np.arange(span)
+        inside = index < high[at:at + rows, None]
+        found = np.where(inside, place[words.take(index, mode="clip")], len(distinct))
+        found += np.arange(len(found), dtype=np.int32)[:, None] * (len(distinct) + 1)
+        held = np.bincount(found.ravel(), minlength=len(found) * (len(distinct) + 1)).reshape(len(found), -1)
+        out.append(np.minimum(held[:, :-1], counts).sum(1) / len(item) >= least)
+    return np.concatenate(out)
+
+
 class Items:
-    """Benchmark items with their words, answers and vectors, by window length."""
+    """Benchmark items with their words and answers, and the vectors of their pieces, by window
+    length."""
 
     def __init__(self, rows: list[tuple[int, str]], vectors: np.ndarray):
         self.vectors = vectors
-        self.by_window: dict[int, tuple[list, np.ndarray]] = {}
+        self.by_window: dict[int, tuple] = {}
         kept: dict[int, list] = {}
         for item_id, text in rows:
             words = word_numbers(text)
@@ -166,28 +191,38 @@ class Items:
             window = max(w for w in WINDOWS if w <= len(words))
             kept.setdefault(window, []).append((item_id, words, set(word_numbers(sentences[-1]).tolist())))
         for window, items in kept.items():
-            embedded = np.stack([vectors[:, w % TERMS].sum(1) for _, w, _ in items], 1)
-            self.by_window[window] = items, _unit(embedded).T.copy()
+            pieces = [(i, at) for i, (_, words, _) in enumerate(items) for at in _pieces(len(words), window)]
+            embedded = np.stack([vectors[:, items[i][1][at:at + window] % TERMS].sum(1) for i, at in pieces], 1)
+            self.by_window[window] = items, np.array(pieces), _unit(embedded).T.copy()
 
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, tuple, float]]:
-        """``(first word, item, cosine)`` of all windows close to an item."""
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[tuple, int, np.ndarray, np.ndarray, np.ndarray]]:
+        """``(item, window, first words, places in the item, cosines)`` of all windows close to
+        a piece of an item."""
         terms = _padded(words % TERMS, STEP)
         total = np.zeros((DIMENSIONS, len(terms) // STEP + 1), np.float32)
         for row, vector in zip(total, self.vectors):
             each = vector.take(terms)
             np.cumsum(each[0::STEP] + each[1::STEP] + each[2::STEP] + each[3::STEP], out=row[1:])
-        for window, (items, vectors) in self.by_window.items():
+        for window, (items, pieces, vectors) in self.by_window.items():
             size = min(window // STEP, total.shape[1] - 1)
             step = max(1, window // 4 // STEP)
             windows = total[:, size::step] - total[:, :total.shape[1] - size:step]
             cosine = vectors @ windows / np.maximum(np.sqrt(np.einsum("ij,ij->j", windows, windows)), 1e-12)
-            for j, i in zip(*np.nonzero(cosine >= COSINE)):
-                yield int(i) * step * STEP, items[j], float(cosine[j, i])
+            piece, at = np.nonzero(cosine >= (CLOSE_SHORT if window < 24 else CLOSE))
+            item, place = pieces[piece].T
+            ends = [*(np.flatnonzero(np.diff(item)) + 1), len(item)] if len(item) else []
+            for a, b in zip([0, *ends], ends):
+                yield items[item[a]], window, at[a:b] * step * STEP, place[a:b], cosine[piece[a:b], at[a:b]]
+
+
+def _pieces(length: int, window: int) -> list[int]:
+    """First words of the pieces that cover an item, each overlapping the next by half."""
+    return np.linspace(0, length - window, 1 - (window - length) // (window // 2)).round().astype(int).tolist()
 
 
-#: Candidates are windows at least this close to an item. A window that holds two thirds of an
-#: item lies at about 0.8, and projecting blurs that by about 0.1.
-COSINE = 0.6
+#: Candidates are windows at least this close to a piece, below and from 24 words. Of copies that
+#: keep 70 % of an item's words, the rest dropped or replaced, 99 % reach it at any length.
+CLOSE_SHORT, CLOSE = 0.38, 0.5
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.7, answer: float = 0.5) -> DataFrame:
@@ -216,14 +251,19 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = 0.7, an
                 gaps = batch.column("gaps")
                 best: dict[tuple[int, int], tuple] = {}
                 for words, starts, at in _slabs(batch):
-                    for first, (item_id, item, last), cosine in known.candidates(words[at:at + SLAB + WINDOWS[-1]]):
-                        middle = at + first + min(len(item), WINDOWS[-1]) // 2
-                        doc = int(np.searchsorted(starts, min(middle, len(words) - 1), "right")) - 1
-                        low = max(int(starts[doc]), at + first - len(item) // 2)
-                        text = words[low:min(int(starts[doc + 1]), at + first + len(item) + len(item) // 2)]
-                        common = common_words(item, text) / len(item)
-                        if common >= least and len(last & set(text.tolist())) >= answer * len(last):
-                            best[doc, item_id] = max(best.get((doc, item_id), (0,)), (common, cosine, low - int(starts[doc])))
+                    for (item_id, item, last), window, first, place, cosine in known.candidates(
+                            words[at:at + SLAB + WINDOWS[-1]]):
+                        middle = np.minimum(at + first + window // 2, len(words) - 1)
+                        doc = np.searchsorted(starts, middle, "right") - 1
+                        begin = at + first - place
+                        low = np.maximum(starts[doc], begin - len(item) // 2)
+                        high = np.minimum(starts[doc + 1], begin + len(item) + len(item) // 2)
+                        for i in np.flatnonzero(may_hold(item, words, low, high, least)).tolist():
+                            text = words[low[i]:high[i]]
+                            common = common_words(item, text) / len(item)
+                            if common >= least and len(last & set(text.tolist())) >= answer * len(last):
+                                key = int(doc[i]), item_id
+                                best[key] = max(best.get(key, (0,)), (common, float(cosine[i]), int(low[i] - starts[doc[i]])))
                 places = [b[2] + int(np.searchsorted(np.frombuffer(gaps[d].as_py(), np.int32), b[2], "right"))
                           for (d, _), b in best.items()]
                 yield pa.RecordBatch.from_arrays(

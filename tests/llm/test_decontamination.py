@@ -53,6 +53,20 @@ def test_case_and_punctuation_do_not_count(spark):
     assert {(x.doc_id, x.item_id, x.common) for x in found} == {(1, 7, 1.0), (2, 7, 1.0)}
 
 
+def test_copies_with_seven_tenths_of_the_words(spark):
+    items = [(n, prose(n, n) + ".") for n in (47, 60, 132, 360, 804)]
+    docs = [(i, prose(3000 + i, 300)) for i in range(100)]
+    for n, text in items:
+        words = text.split()
+        dropped = [w for i, w in enumerate(words) if i % 10 < 7]
+        replaced = [w if i % 10 < 7 else f"other{i}" for i, w in enumerate(words)]
+        for i, copy in enumerate((dropped, replaced)):
+            docs.append((1000 * (i + 1) + n, f"{prose(5000 + n, 75)} {' '.join(copy)} {prose(6000 + n, 90)}"))
+    found = find_benchmark(spark.createDataFrame(docs, "doc_id long, text string"),
+                           spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(x.doc_id, x.item_id) for x in found} == {(1000 * i + n, n) for n, _ in items for i in (1, 2)}
+
+
 def test_odd_documents(spark, odd_documents, no_documents):
     items = spark.createDataFrame([(1, None), (2, ""), (3, prose(3, 90)), (4, "one"), (4, prose(2, 80))],
                                   "item_id long, text string")
