@@ -206,13 +206,16 @@ class Items:
         for window, (items, pieces, vectors) in self.by_window.items():
             size = min(window // STEP, total.shape[1] - 1)
             step = max(1, window // 4 // STEP)
-            windows = total[:, size::step] - total[:, :total.shape[1] - size:step]
+            last = total.shape[1] - 1 - size
+            starts = np.append(np.arange(0, last + 1, step), last)  # the last window ends at the last word
+            windows = np.concatenate([total[:, size::step] - total[:, :last + 1:step],
+                                      total[:, -1:] - total[:, last:last + 1]], 1)
             cosine = vectors @ windows / np.maximum(np.sqrt(np.einsum("ij,ij->j", windows, windows)), 1e-12)
             piece, at = np.nonzero(cosine >= (CLOSE_SHORT if window < 24 else CLOSE))
             item, place = pieces[piece].T
             ends = [*(np.flatnonzero(np.diff(item)) + 1), len(item)] if len(item) else []
             for a, b in zip([0, *ends], ends):
-                yield items[item[a]], window, at[a:b] * step * STEP, place[a:b], cosine[piece[a:b], at[a:b]]
+                yield items[item[a]], window, starts[at[a:b]] * STEP, place[a:b], cosine[piece[a:b], at[a:b]]
 
 
 def _pieces(length: int, window: int) -> list[int]:

@@ -8,7 +8,7 @@ import random
 import numpy as np
 from conftest import prose
 
-from plateflow.llm.decontamination import common_words, find_benchmark
+from plateflow.llm.decontamination import DIMENSIONS, TERMS, Items, common_words, find_benchmark, word_numbers
 
 
 def test_common_words_against_brute_force():
@@ -67,6 +67,15 @@ def test_copies_with_seven_tenths_of_the_words(spark):
     assert {(x.doc_id, x.item_id) for x in found} == {(1000 * i + n, n) for n, _ in items for i in (1, 2)}
 
 
+def test_a_window_ends_at_the_last_word():
+    vectors = np.random.default_rng(1).standard_normal((DIMENSIONS, TERMS)).astype(np.float32)
+    item = prose(1, 128)
+    words = np.concatenate([word_numbers(prose(2, 20)), word_numbers(item)])
+    found = [(int(f), float(c)) for _, _, first, _, cosine in Items([(1, item)], vectors).candidates(words)
+             for f, c in zip(first, cosine)]
+    assert max(found)[0] == 20 and max(found)[1] > 0.999
+
+
 def test_odd_documents(spark, odd_documents, no_documents):
     items = spark.createDataFrame([(1, None), (2, ""), (3, prose(3, 90)), (4, "one"), (4, prose(2, 80))],
                                   "item_id long, text string")
