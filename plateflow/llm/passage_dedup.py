@@ -1,14 +1,14 @@
 """Passages that several documents share, wherever they stand in a text.
 
-Copied passages begin and end in the middle of lines, so paragraphs are cut by content: at
+Copied passages begin and end in the middle of lines, so paragraphs are cut by content: around
 places where the hash of five words is lowest among its neighbours, which fall on the same
-words in every copy. Twenty words from each such place make a paragraph, and every copied run
-of more than 50 words holds at least one whole.
+words in every copy. Every copied run of 25 words holds a whole paragraph, and so does every
+passage of more than 50 words whose copy has a similarity of 0.8, since few changed words leave
+a run of that length.
 
-Paragraphs are banded by MinHash with one hash for each band, which misses few similar ones;
-those that collide are compared with the first of their bucket by the exact Jaccard similarity
-of their shingles. Similar paragraphs form clusters, and all occurrences but the first are
-marked for removal, joined to passages.
+Equal paragraphs are matched with their first occurrence. Each match is then extended word by
+word to both sides, past changed words as long as the shingles of the whole stay similar, and
+the spans are joined to passages.
 """
 
 from __future__ import annotations
@@ -22,59 +22,55 @@ from pyspark.sql import functions as F
 
 from plateflow.llm import tables
 from plateflow.llm.arrays import sum_over_tasks
-from plateflow.llm.components import components
 from plateflow.llm.words import mixed, shingles, word_hashes
 
+#: Least words of a passage, and the words of a shingle.
 WORDS, SHINGLE = 20, 5
-#: Each run of so many shingles has a paragraph start: 29 + 20 words fit into 50.
-REACH = 30
-#: Seeds of the bands.
-BANDS = (0, 0x5851F42D4C957F2D)
-#: Bits of the filter that spares documents without candidates the shuffle.
+#: A run of 25 words has 14 places for twelve words, and one of them is the lowest of its
+#: neighbours. Seven more words fit into the run before or after those twelve.
+REACH, PARAGRAPH, SHIFT = 14, 19, 7
+#: Words to each side of a match that are compared. Longer copied runs hold matches themselves.
+AROUND = 100
+#: Bits of the filter that spares documents without matches the shuffle.
 BITS = 1 << 22
 
 
 def paragraphs(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """First words of the paragraphs, and the shingles of each in order."""
+    """First words of the paragraphs, and a hash of the words of each."""
     items = shingles(word_hashes(text), SHINGLE)
-    size = WORDS - SHINGLE + 1
+    size = PARAGRAPH - SHINGLE + 1
     if len(items) < size:
-        return np.zeros(0, np.int64), np.zeros((0, size), np.uint64)
-    reach = min(REACH, len(items))
-    lowest = np.lib.stride_tricks.sliding_window_view(items, reach).argmin(1)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    lowest = np.lib.stride_tricks.sliding_window_view(items, REACH).argmin(1)
     starts = np.unique(lowest + np.arange(len(lowest)))
-    starts = starts[starts + size <= len(items)]
-    return starts, np.lib.stride_tricks.sliding_window_view(items, size)[starts]
+    starts = np.union1d(starts, starts - SHIFT)
+    starts = starts[(starts >= 0) & (starts + size <= len(items))]
+    content = np.zeros(len(starts), np.uint64)
+    for i in (0, SHINGLE, 2 * SHINGLE, size - 1):
+        content = mixed(content ^ items[starts + i])
+    return starts, content
 
 
-def _banded(docs: DataFrame) -> DataFrame:
-    """``key, content, doc_id, first_word``: each paragraph once for each band."""
+def _cut(docs: DataFrame) -> DataFrame:
+    """``content, doc_id, first_word`` of each paragraph."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for at in range(0, len(ids), 1000):
-                texts = batch.column("text").slice(at, 1000)
-                found = [paragraphs(t.as_py()) for t in texts]
-                doc = np.repeat(ids[at:at + 1000], [len(s) for s, _ in found])
-                first = np.concatenate([s for s, _ in found])
-                sets = np.concatenate([p for _, p in found])
-                content = np.zeros(len(sets), np.uint64)
-                for i in range(0, WORDS, SHINGLE):
-                    content = mixed(content ^ sets[:, i])
-                for seed in BANDS:
-                    key = (mixed(sets ^ np.uint64(seed)) if seed else sets).min(1) if len(sets) else content
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array((key ^ np.uint64(seed)).astype(np.int64)), pa.array(content.astype(np.int64)),
-                         pa.array(doc, pa.int64()), pa.array(first.astype(np.int32))],
-                        ["key", "content", "doc_id", "first_word"])
-
-    return docs.mapInArrow(run, "key long, content long, doc_id long, first_word int")
-
-
-def _texts_of(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``content, items``: the shingles of the paragraphs at ``places``
-    (``content, doc_id, first_word``). A filter of fixed size drops most other documents
-    before the join."""
+                found = [paragraphs(t.as_py()) for t in batch.column("text").slice(at, 1000)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([c for _, c in found]).astype(np.int64)),
+                     pa.array(np.repeat(ids[at:at + 1000], [len(s) for s, _ in found]), pa.int64()),
+                     pa.array(np.concatenate([s for s, _ in found]).astype(np.int32))],
+                    ["content", "doc_id", "first_word"])
+
+    return docs.mapInArrow(run, "content long, doc_id long, first_word int")
+
+
+def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id, first_word, last_word, before, after``: the words around each of ``places``
+    (``doc_id, first_word, last_word``), nearest first. A filter of fixed size drops most other
+    documents before the join."""
     def mark(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         held = np.zeros(BITS // 8, np.uint8)
         for batch in batches:
@@ -93,74 +89,114 @@ def _texts_of(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, sets = [], []
-            for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist()):
-                items = shingles(word_hashes(text.as_py()), SHINGLE)
+            rows = []
+            for doc, text, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("text"),
+                                         batch.column("wanted").to_pylist()):
+                words = word_hashes(text.as_py()).astype(np.uint32)
                 for place in wanted:
-                    names.append(place["content"])
-                    sets.append(items[place["first_word"]:place["first_word"] + WORDS - SHINGLE + 1].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.binary())], ["content", "items"])
-
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("content", "first_word")).alias("wanted"))
+                    first, last = place["first_word"], place["last_word"]
+                    rows.append((doc, first, last, words[max(0, first - AROUND):first][::-1].tobytes(),
+                                 words[last + 1:last + 1 + AROUND].tobytes()))
+            columns = list(zip(*rows)) or [()] * 5
+            types = pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                             ["doc_id", "first_word", "last_word", "before", "after"])
+
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "last_word")).alias("wanted"))
     return (docs.mapInArrow(may_hold, "doc_id long, text string").join(wanted, "doc_id")
-            .select("text", "wanted").mapInArrow(cut, "content long, items binary"))
+            .select("doc_id", "text", "wanted")
+            .mapInArrow(cut, "doc_id long, first_word int, last_word int, before binary, after binary"))
+
 
+def extended(a: list[int], b: list[int], words: int, same: int, threshold: float) -> tuple[int, int]:
+    """How many words of ``a`` continue a match with ``b``, and the shingles then in common.
 
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``u, v`` of contents whose shingles reach the threshold."""
+    The match has ``words`` words and ``same`` common shingles so far. A word may be changed,
+    added or left out where five equal words follow, as long as the Jaccard similarity of the
+    shingles up to the end of an equal run reaches the threshold.
+    """
+    i = j = lost = 0
+    best = 0, same
+    while True:
+        start = i
+        while i < len(a) and j < len(b) and a[i] == b[j]:
+            i, j = i + 1, j + 1
+        same += i - start - lost
+        lost = SHINGLE - 1
+        if same >= threshold * (2 * (words + i - SHINGLE + 1) - same):
+            best = i, same
+        for x, y in ((i + 1, j + 1), (i, j + 1), (i + 1, j)):
+            if len(a) >= x + SHINGLE and a[x:x + SHINGLE] == b[y:y + SHINGLE]:
+                i, j = x, y
+                break
+        else:
+            return best
+
+
+def _extend(matches: DataFrame, threshold: float) -> DataFrame:
+    """``matches`` with the words around both places, as spans to the ends of the copied text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-                a, b = set(np.frombuffer(a, np.uint64).tolist()), set(np.frombuffer(b, np.uint64).tolist())
-                keep.append(len(a & b) >= threshold * len(a | b))
-            yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
-
-    return (pairs.join(sets.select(F.col("content").alias("u"), F.col("items").alias("a")), "u")
-            .join(sets.select(F.col("content").alias("v"), F.col("items").alias("b")), "v")
-            .select("u", "v", "a", "b").mapInArrow(run, "u long, v long"))
+            first, last, keep = (batch.column(c).to_numpy().copy() for c in ("first_word", "last_word", "keep_word"))
+            sides = [[np.frombuffer(w, np.uint32).tolist() for w in batch.column(c).to_pylist()]
+                     for c in ("after", "keep_after", "before", "keep_before")]
+            for i, (after, keep_after, before, keep_before) in enumerate(zip(*sides)):
+                words = int(last[i] - first[i]) + 1
+                more, same = extended(after, keep_after, words, words - SHINGLE + 1, threshold)
+                less, _ = extended(before, keep_before, words + more, same, threshold)
+                first[i], last[i], keep[i] = first[i] - less, last[i] + more, max(0, keep[i] - less)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(first), pa.array(last), batch.column("keep_id"), pa.array(keep)],
+                ["doc_id", "first_word", "last_word", "keep_id", "keep_word"])
+
+    return matches.mapInArrow(run, "doc_id long, first_word int, last_word int, keep_id long, keep_word int")
+
+
+def _joined(spans: DataFrame, *same: str) -> DataFrame:
+    """Spans of a document, and of equal columns ``same``, that overlap or touch, as one."""
+    order = Window.partitionBy("doc_id", *same).orderBy("first_word", "last_word")
+    reached = F.max("last_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first_word") > reached + 1, F.lit(True)).cast("int")
+    return (spans.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(order))
+            .groupBy("doc_id", *same, "passage")
+            .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"),
+                 F.min(F.struct("keep_id", "keep_word")).alias("keep"))
+            .select("doc_id", "first_word", "last_word", "keep.keep_id", "keep.keep_word"))
 
 
 def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, first_word, last_word, keep_id, keep_word``: every passage to remove, by word
-    position, and the earliest place that keeps a paragraph of it.
+    position, and the earliest place that keeps a part of it.
 
     The first occurrence is the one in the document of smallest ``doc_id``. Passages repeated
     within one document only are left alone, as are texts of fewer than 20 words and rows
     without ``doc_id``. Rows that repeat a ``doc_id`` and text count once.
     """
     docs = tables.texts(docs).where("doc_id is not null")
-    banded = tables.keep_table(_banded(docs), "passages")
-    shared = (banded.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-              .where("a != b").select("key"))
-    banded = tables.keep_table(banded.join(shared, "key"), "passages")
-
-    # Equal paragraphs have the same content and need no comparison.
-    contents = banded.groupBy("content").agg(F.min(F.struct("doc_id", "first_word")).alias("at"))
-    leaders = banded.groupBy("key").agg(F.min("content").alias("u"))
-    pairs = tables.keep_table(banded.select("key", F.col("content").alias("v")).distinct().join(leaders, "key")
-                              .where("u != v").select("u", "v").distinct(), "passages")
-    named = pairs.select(F.col("u").alias("content")).union(pairs.select("v")).distinct()
-    places = tables.keep_table(contents.join(named, "content").select("content", "at.*"), "passages")
-    sets = tables.keep_table(_texts_of(docs, places).dropDuplicates(["content"]), "passages")
-    clusters = components(tables.keep_table(_similar(pairs, sets, threshold), "passages"))
-
-    found = (banded.select("content", "doc_id", "first_word").distinct()
-             .join(clusters.select(F.col("node").alias("content"), "component"), "content", "left")
-             .select(F.coalesce("component", "content").alias("cluster"), "doc_id", "first_word"))
-    found = tables.keep_table(found, "passages")
-    first = tables.keep_table(found.groupBy("cluster").agg(F.min(F.struct("doc_id", "first_word")).alias("keep")), "passages")
-    repeats = (found.join(first, "cluster").where("doc_id != keep.doc_id")
-               .select("doc_id", "first_word", F.col("keep.doc_id").alias("keep_id"), F.col("keep.first_word").alias("keep_word")))
-
-    # Paragraphs that overlap or touch are one passage; a group here is one document.
-    order = Window.partitionBy("doc_id").orderBy("first_word")
-    begins = F.coalesce(F.col("first_word") > F.lag("first_word").over(order) + WORDS, F.lit(True))
-    return (repeats.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(order))
-            .groupBy("doc_id", "passage")
-            .agg(F.min("first_word").alias("first_word"), (F.max("first_word") + WORDS - 1).alias("last_word"),
-                 F.min(F.struct("keep_id", "keep_word")).alias("keep"))
-            .select("doc_id", "first_word", "last_word", "keep.keep_id", "keep.keep_word"))
+    found = tables.keep_table(_cut(docs), "passages")
+    first = (found.groupBy("content").agg(F.min(F.struct("doc_id", "first_word")).alias("keep"),
+                                          F.max("doc_id").alias("last"))
+             .where("keep.doc_id != last")
+             .select("content", F.col("keep.doc_id").alias("keep_id"), F.col("keep.first_word").alias("keep_word")))
+    matches = (found.join(first, "content").where("doc_id != keep_id")
+               .select("doc_id", "first_word", (F.col("first_word") + PARAGRAPH - 1).alias("last_word"), "keep_id",
+                       "keep_word", (F.col("first_word") - F.col("keep_word")).alias("shift")))
+    # Matches of one copied run lie at the same distance from the kept one.
+    runs = tables.keep_table(
+        _joined(matches.withColumn("source", F.col("keep_id")), "source", "shift"), "passages")
+
+    kept = runs.select(F.col("keep_id").alias("doc_id"), F.col("keep_word").alias("first_word"),
+                       (F.col("keep_word") + F.col("last_word") - F.col("first_word")).alias("last_word"))
+    places = tables.keep_table(runs.select("doc_id", "first_word", "last_word").union(kept).distinct(), "passages")
+    around = tables.keep_table(_surroundings(docs, places).dropDuplicates(["doc_id", "first_word", "last_word"]),
+                               "passages")
+    other = around.select(F.col("doc_id").alias("keep_id"), F.col("first_word").alias("keep_word"),
+                          (F.col("last_word") - F.col("first_word")).alias("more"),
+                          F.col("before").alias("keep_before"), F.col("after").alias("keep_after"))
+    spans = _extend(runs.join(around, ["doc_id", "first_word", "last_word"])
+                    .withColumn("more", F.col("last_word") - F.col("first_word"))
+                    .join(other, ["keep_id", "keep_word", "more"]), threshold)
+    return _joined(spans).where(F.col("last_word") - F.col("first_word") + 1 >= WORDS)
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

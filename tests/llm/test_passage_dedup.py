@@ -53,6 +53,24 @@ def test_reworded_paragraph(spark):
     assert covered.mean() > 0.6
 
 
+def test_whole_passages_are_found_despite_a_changed_word(spark):
+    docs, planted = [], {}
+    for i in range(120):
+        n = (51, 60, 200)[i % 3]
+        copied = prose(7000 + i, n).split()
+        docs.append((i, f"{prose(i, 90)} {' '.join(copied)} {prose(1000 + i, 80)}"))
+        if i % 2:
+            copied[n // 2] = "changed"
+        docs.append((1000 + i, f"{prose(2000 + i, 70)} {' '.join(copied)} {prose(3000 + i, 90)}"))
+        planted[1000 + i] = i, 70, 70 + n - 1
+    found = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(found) == len(planted)
+    for x in found:
+        keep, first, last = planted[x.doc_id]
+        # Made-up words may go on alike by chance.
+        assert x.keep_id == keep and first - 2 <= x.first_word <= first and last <= x.last_word <= last + 2
+
+
 def test_odd_documents(odd_documents, no_documents):
     found = {(x.doc_id, x.keep_id) for x in repeated_passages(odd_documents).collect()}
     assert found == {(5, 4)}
