@@ -42,9 +42,11 @@ BLOCK = 512
 #: Pairs that agree in fewer samples than this share are not similar: four standard
 #: deviations below the threshold of 0.8.
 PROMISING = 0.53
-#: Bytes of a sketch, and the same margin for the similarity it estimates.
+#: Bytes of a sketch, and the same margin for the similarity it estimates, with rounded weights.
 BINS = 512
-SKETCHED = 0.72
+SKETCHED = 0.71
+#: The weight factor in each byte of a sketch: eight steps from 0.5 to 1; 0 for an empty bin.
+FACTORS = np.where(np.arange(256) > 0, 0.5 + np.arange(256) % 8 / 14, 0).astype(np.float32)
 
 
 def _bucket(items: np.ndarray) -> np.ndarray:
@@ -118,16 +120,42 @@ def weighted_samples(items: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def sketch(items: np.ndarray) -> bytes:
-    """One byte for the lowest shingle of each bin, 0 for an empty bin. Short texts leave most
-    shingles alone in their bins, so the estimate is nearly exact for them."""
+def sketch(items: np.ndarray, heavy: np.ndarray, factors: np.ndarray) -> bytes:
+    """One byte for the lowest shingle of each bin with its weight factor, 0 for an empty bin.
+
+    A shingle that occurs several times counts as so many shingles. Short texts leave most
+    shingles alone in their bins, so the estimate is nearly exact for them.
+    """
+    counts = np.rint(heavy / factors).astype(np.int64)
+    if len(items) and counts.max() > 1:
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        items, factors = np.repeat(items, counts), np.repeat(factors, counts)
+        items = np.where(nth > 0, mixed(items ^ mixed(nth.astype(np.uint64))), items)
+        order = np.argsort(items)
+        items, factors = items[order], factors[order]
     out = np.zeros(BINS, np.uint8)
     bins = (items // np.uint64((1 << 64) // BINS)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))  # items are sorted, and so are their bins
-    out[bins[first]] = 1 + items[first] % np.uint64(255)
+    out[bins[first]] = 8 * (1 + items[first] % np.uint64(31)) + np.rint(14 * factors[first] - 7).astype(np.uint64)
     return out.tobytes()
 
 
+def sketched_similarity(x: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Estimates of the weighted Jaccard similarity of one sketch to each of ``others``, 0 for
+    those that cannot reach ``SKETCHED``."""
+    equal = np.count_nonzero((others == x) & (x > 0), axis=1)
+    used = np.count_nonzero(others | x, axis=1)
+    near = np.zeros(len(others), np.float32)
+    # Factors differ by 2 at most, which bounds the weighted similarity by the plain one.
+    may = np.flatnonzero(equal * (2 - SKETCHED) >= SKETCHED * used * 0.999)
+    a, b = FACTORS[x], FACTORS[others[may]]
+    same = others[may] == x
+    lower = np.where((a > 0) & (b > 0), np.minimum(a, b), np.maximum(a, b))
+    common, total = (lower * same).sum(1), lower.sum(1)
+    near[may] = common / np.maximum(total, 1e-6)
+    return near
+
+
 def _signatures(docs: DataFrame, weights) -> DataFrame:
     """``doc_id, words, keys, samples, sketch``; ``words`` is a hash of all words in order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +167,7 @@ def _signatures(docs: DataFrame, weights) -> DataFrame:
                 words.append(xxhash.xxh3_128_digest(" ".join(text.split()).encode()))
                 items, heavy = weighted_set(text, weights.value)
                 samples = weighted_samples(items, heavy)
-                sketches.append(sketch(items))
+                sketches.append(sketch(items, heavy, weights.value[_bucket(items)]))
                 key = band
                 for i in range(ROWS):
                     key = mixed(key ^ samples[i::ROWS])
@@ -204,9 +232,7 @@ def _across_groups(members: DataFrame, sketches: DataFrame, closest: bool) -> Da
             y = second[(group[second] != group[x]) & ((doc[second] > doc[x]) | (i != j))]
             if not len(y):
                 continue
-            used = np.count_nonzero(bins[y] | bins[x], axis=1)
-            agree = np.count_nonzero((bins[y] == bins[x]) & (bins[x] > 0), axis=1)
-            near = agree / np.maximum(used, 1)
+            near = sketched_similarity(bins[x], bins[y])
             here = (near >= SKETCHED) & (keys[x][(keys[y] == keys[x]).argmax(1)] == key)
             y, near = y[here], near[here]
             if closest and len(y):

@@ -7,9 +7,11 @@ import random
 
 import numpy as np
 from conftest import prose
+from pyspark.sql import functions as F
 
 from plateflow.llm.components import components
-from plateflow.llm.near_dedup import near_duplicates, shingle_weights, similarity, weighted_samples, weighted_set
+from plateflow.llm.near_dedup import (BUCKETS, _across_groups, _signatures, near_duplicates, shingle_weights,
+                                      similarity, weighted_samples, weighted_set)
 
 
 def joined(nodes, links) -> dict:
@@ -61,6 +63,18 @@ def test_groups_match_brute_force(spark, odd_documents):
     assert got == joined(texts, links)
 
 
+def test_repeated_lines_in_a_bucket_with_a_dissimilar_leader(spark):
+    line = " ".join([prose(1, 10)] * 60)
+    texts = {1: prose(2, 300), 2: f"{line} {prose(3, 30)}", 3: f"{line} {prose(4, 30)}"}
+    weights = np.ones(BUCKETS, np.float32)
+    assert similarity(weighted_set(texts[2], weights), weighted_set(texts[3], weights)) >= 0.8
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    signed = _signatures(docs, spark.sparkContext.broadcast(weights)).withColumn("keys", F.array(F.lit(5).cast("long")))
+    members = docs.select(F.lit(5).cast("long").alias("key"), "doc_id", F.col("doc_id").alias("group"))
+    found = _across_groups(members, signed.select("doc_id", "keys", "sketch"), closest=False).collect()
+    assert [(x.u, x.v) for x in found] == [(2, 3)]
+
+
 def test_odd_documents(odd_documents, no_documents):
     got = {x.doc_id: x.group_id for x in near_duplicates(odd_documents).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8, 9: 9, 10: 10}
