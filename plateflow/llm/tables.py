@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that ``$TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` only, with null texts as empty ones."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
