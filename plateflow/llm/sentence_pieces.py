@@ -11,13 +11,13 @@ that merging gives, so each position fails at most once and the time stays linea
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 from plateflow.llm import tables
 from plateflow.llm.words import Remembered
 
-SPACE = "▁"
+#: Ways to cut a text, in which ``▁`` stands for a space, into words: letters apart from all else
+#: (superscripts and fractions are no letters), at spaces only, or not at all.
+WORDS = [re.compile(r"▁*[^\W\d_²³¹¼½¾]+|▁*(?:[^\w▁\n]|[\d_²³¹¼½¾])+|▁+|\n"), re.compile("▁+[^▁]*|[^▁]+"),
+         re.compile("(?s:.+)")]
 
 
 class PieceEncoder:
@@ -44,15 +47,20 @@ class PieceEncoder:
             raise ValueError("the model has no byte pieces")
         self.byte_ids = byte_ids
         self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
+        self.packed = Remembered(self.pack)
+        # A piece that merging never builds from its own characters occurs in no text.
+        usable = {piece for piece in self.ids if self.merge(piece) == [piece]}
         self.pieces_at = ahocorasick.Automaton()
-        for piece in self.ids:
-            # A piece that merging never builds from its own characters occurs in no text.
-            if len(piece) > 1 and self.merge(piece) == [piece]:
-                self.pieces_at.add_word(piece, len(piece))
+        self.most = max(map(len, usable))
+        self.shorter: dict[str, str] = {}  # the next piece to try at the same position
+        for piece in usable:
+            self.pieces_at.add_word(piece, len(piece))
+            if len(piece) > 1:
+                self.shorter[piece] = next((piece[:n] for n in range(len(piece) - 1, 1, -1) if piece[:n] in usable),
+                                           piece[0])
         self.pieces_at.make_automaton()
-        # Where no piece holds a space after another character, words are encoded one by one.
-        inner = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.words = regex.compile("(?s).+" if inner else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+        # No piece crosses the border between two words, so words are encoded one by one.
+        self.words = next(w for w in WORDS if all(w.findall(piece) == [piece] for piece in self.ids))
         self.compatible = Remembered(lambda pair: self.merge(pair[0] + pair[1]) == list(pair))
         self.encoded = Remembered(self.encode_word)
 
@@ -68,41 +76,57 @@ class PieceEncoder:
             i = scores.index(best)
             symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
 
+    def pack(self, piece: str) -> bytes:
+        """The id of a piece, or those of its bytes if the vocabulary does not hold it."""
+        ids = [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
+        return np.array(ids, "<u4").tobytes()
+
     def split(self, text: str) -> list[str]:
-        """The pieces of a text of any length, by backtracking."""
+        """The pieces of a text of any length."""
+        pieces: list[str] = []
+        start = 0
+        for last, length in self.pieces_at.iter_long(text):
+            pieces.extend(text[start:last + 1 - length])  # characters without a piece
+            start = last + 1
+            pieces.append(text[start - length:start])
+        pieces.extend(text[start:])
+        for i, pair in enumerate(zip(pieces, pieces[1:]), 1):
+            if not self.compatible[pair]:
+                return self.search(text, pieces[:i], pieces[i])
+        return pieces
+
+    def longest(self, text: str, start: int) -> str:
+        """The longest piece at a position, or the character there if no piece begins with it."""
+        for last, length in self.pieces_at.iter_long(text, start, min(start + self.most, len(text))):
+            if last + 1 - length == start:
+                return text[start:last + 1]
+            break
+        return text[start]
+
+    def search(self, text: str, taken: list[str], piece: str) -> list[str]:
+        """The pieces of a text by backtracking, after those ``taken`` and from ``piece`` on."""
         n = len(text)
-        ends = [[i + 1] for i in range(n)]
-        for last, length in self.pieces_at.iter(text):
-            ends[last + 1 - length].append(last + 1)
         failed = bytearray(n // 8 + 1)
-        taken: list[tuple[int, int]] = []  # start of each piece, and which of its ends it has
-        start, choice = 0, len(ends[0]) - 1 if n else 0
+        start = sum(map(len, taken))
         while start < n:
-            before = text[taken[-1][0]:start] if taken else None
-            while choice >= 0:
-                end = ends[start][choice]
-                if not failed[end >> 3] >> (end & 7) & 1 and (
-                        before is None or self.compatible[before, text[start:end]]):
+            while piece:
+                end = start + len(piece)
+                if not failed[end >> 3] >> (end & 7) & 1 and (not taken or self.compatible[taken[-1], piece]):
                     break
-                choice -= 1
-            if choice >= 0:
-                taken.append((start, choice))
+                piece = self.shorter.get(piece, "")
+            if piece:
+                taken.append(piece)
                 start = end
-                choice = len(ends[start]) - 1 if start < n else 0
+                piece = self.longest(text, start) if start < n else ""
             else:
                 failed[start >> 3] |= 1 << (start & 7)
-                start, choice = taken.pop()
-                choice -= 1
-        return [text[i:ends[i][c]] for i, c in taken]
+                piece = taken.pop()
+                start -= len(piece)
+                piece = self.shorter.get(piece, "")
+        return taken
 
     def encode_word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.split(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.byte_ids[b] for b in piece.encode())
-        return np.array(ids, "<u4").tobytes()
+        return b"".join(map(self.packed.__getitem__, self.split(word)))
 
     def encode(self, text: str) -> bytes:
         """All ids of a text, with begin and end, as little-endian unsigned 32-bit numbers."""
