@@ -62,7 +62,7 @@ class PieceEncoder:
         # No piece crosses the border between two words, so words are encoded one by one.
         self.words = next(w for w in WORDS if all(w.findall(piece) == [piece] for piece in self.ids))
         self.compatible = Remembered(lambda pair: self.merge(pair[0] + pair[1]) == list(pair))
-        self.encoded = Remembered(self.encode_word)
+        self.encoded = Remembered(self.encode_word, 250_000)
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging: the pair of the highest score first, the
@@ -134,9 +134,6 @@ class PieceEncoder:
         begin, end = (np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
         return b"".join([begin, *map(self.encoded.__getitem__, words), end])
 
-    def decode(self, ids: bytes) -> str:
-        return self.library.decode(np.frombuffer(ids, "<u4").tolist())
-
 
 @lru_cache(maxsize=2)
 def _encoder(model: bytes) -> PieceEncoder:
@@ -172,9 +169,9 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
     model = _shared_model(encoded.sparkSession, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model.value)
+        library = sentencepiece.SentencePieceProcessor(model_proto=model.value)
         for batch in batches:
-            texts = [encoder.decode(i.as_py()) for i in batch.column("ids")]
+            texts = [library.decode(np.frombuffer(i.as_py(), "<u4").tolist()) for i in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
