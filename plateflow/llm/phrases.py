@@ -6,9 +6,9 @@ word before each place (the Burrows-Wheeler transform) extends all intervals to
 a longer phrase is kept only if it also extends a kept phrase to the right. Counts of the shards
 are summed.
 
-Most word pairs of a shard are rare in the whole corpus. A first pass sums the counts of words and
-pairs by hash, and a bit map of fixed size marks the frequent ones; the second pass writes out only
-phrases made of marked pairs. Hashes that collide let rare phrases through, which their sums then
+Most phrases of a shard are rare in the whole corpus. A first pass sums the counts of phrases of up
+to three words by hash, and a bit map of fixed size marks the frequent ones; the second pass writes
+out only phrases made of marked ones. Hashes that collide let rare phrases through, which their sums then
 remove, so the result is exact at every size.
 """
 
@@ -26,9 +26,10 @@ from plateflow.llm import tables
 from plateflow.llm.words import mixed
 
 #: Words of a shard; a longer text makes a larger one.
-SHARD = 2_000_000
-#: Bits of the map of frequent words and pairs.
+SHARD = 500_000
+#: Bits of the map of frequent short phrases, and their greatest length.
 BITS = 1 << 26
+MARKED = 3
 BREAK = b"."
 BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 COUNTS = "lang string, phrase string, n_words long, n long"
@@ -85,7 +86,7 @@ def shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Shard]:
 def intervals(ids: np.ndarray, most: int, frequent) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each number of words up to ``most``: one place of every kept phrase, and its count.
 
-    ``frequent(places, length)`` tells which words (length 1) and pairs (2) to keep.
+    ``frequent(places, length)`` tells which phrases of up to ``MARKED`` words to keep.
     """
     places = np.flatnonzero(ids)
     places = places[frequent(places, 1)]
@@ -97,8 +98,8 @@ def intervals(ids: np.ndarray, most: int, frequent) -> Iterator[tuple[np.ndarray
             kept[places] = True
             before = places - 1
             go_on = kept[before]
-            if length == 2:
-                go_on[go_on] = frequent(before[go_on], 2)
+            if length <= MARKED:
+                go_on[go_on] = frequent(before[go_on], length)
             before, group = before[go_on], group[go_on]
             # Sorting by the word before keeps the order of what follows: all longer phrases that
             # begin with one word and go on alike become neighbours.
@@ -112,18 +113,20 @@ def intervals(ids: np.ndarray, most: int, frequent) -> Iterator[tuple[np.ndarray
         group = np.cumsum(new)
 
 
-def _pair_hashes(word_hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    out = mixed(word_hashes[ids[places]])
-    return mixed(out ^ word_hashes[ids[places + 1]]) if length == 2 else out
+def _hashes(word_hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    out = np.zeros(len(places), np.uint64)
+    for i in range(length):
+        out = mixed(out ^ word_hashes[ids[places + i]])
+    return out
 
 
-def frequent_pairs(docs: DataFrame, least: int, shard_words: int) -> np.ndarray:
-    """A bit map of ``BITS`` bits that marks the hashes of words and pairs found ``least`` times."""
+def frequent_phrases(docs: DataFrame, least: int, shard_words: int) -> np.ndarray:
+    """A bit map of ``BITS`` bits that marks the hashes of short phrases found ``least`` times."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):
             ids, hashes = np.concatenate(shard.parts), shard.hashes()
-            for length, (places, n) in enumerate(intervals(ids, 2, lambda p, _: np.ones(len(p), bool)), 1):
-                found = _pair_hashes(hashes, ids, places, length).view(np.int64)
+            for length, (places, n) in enumerate(intervals(ids, MARKED, lambda p, _: np.ones(len(p), bool)), 1):
+                found = _hashes(hashes, ids, places, length).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["hash", "n"])
 
     marked = (docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
@@ -142,14 +145,14 @@ def phrase_counts(docs: DataFrame, most: int = 5, least: int = 100, shard_words:
     A null text counts as empty and a null language as ``und``; repeated rows count each.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    marks = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, least, shard_words))
+    marks = docs.sparkSession.sparkContext.broadcast(frequent_phrases(docs, least, shard_words))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):
             ids, hashes, words = np.concatenate(shard.parts), shard.hashes(), shard.words
 
             def frequent(places: np.ndarray, length: int) -> np.ndarray:
-                bit = (_pair_hashes(hashes, ids, places, length) % np.uint64(BITS)).astype(np.int64)
+                bit = (_hashes(hashes, ids, places, length) % np.uint64(BITS)).astype(np.int64)
                 return marks.value[bit >> 6] >> (bit & 63) & 1 == 1
 
             numbers = np.bincount(ids, minlength=len(words))[1:]
