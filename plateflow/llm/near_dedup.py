@@ -11,10 +11,11 @@ Groups are the connected components of all similar pairs, found without listing
 1. Documents of equal words count once.
 2. In each band bucket every document is compared with one leader of the bucket, the most
    promising leader first; documents already in one group are not compared again.
-3. Buckets that still hold several groups are compared in full across the groups, by sketches
-   and in blocks of bounded size, and what may be similar is verified by text. A first pass
-   verifies only the closest partner of each document, which joins most groups of a large
-   family; a second pass verifies every pair that still lies in two groups.
+3. Buckets that still hold several groups are compared across the groups, in blocks of bounded
+   size: first within each block, which joins most groups of a large family, then every document
+   outside a bucket's largest group with all others. Sketches choose the pairs, their texts decide
+   in the same task, and a link leaves the task only if it joins two groups there. So links grow
+   with the number of documents and not with that of similar pairs.
 """
 
 from __future__ import annotations
@@ -68,9 +69,7 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
         return held
 
     *held, total = sum_over_tasks(docs, count, BUCKETS + 1)
-    if total <= 20:
-        return np.ones(BUCKETS, np.float32)
-    return np.clip(np.log(total / np.maximum(held, 1)) / np.log(20), 0.5, 1.0).astype(np.float32)
+    return np.clip(np.log((total + 1) / np.maximum(held, 1)) / np.log(20), 0.5, 1.0).astype(np.float32)
 
 
 def weighted_set(text: str, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,41 +203,67 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights, threshold: float) ->
             .select("u", "v", "a", "b").mapInArrow(run, "u long, v long"))
 
 
-def _across_groups(members: DataFrame, sketches: DataFrame, closest: bool) -> DataFrame:
-    """Promising pairs of different groups in a bucket of ``members`` (``key, doc_id, group``):
-    all of them, or the ``closest`` one of each document and block.
-
-    A bucket of n documents is cut into blocks, and every pair of blocks meets in a task; a
-    task holds two blocks at a time however large the bucket is. A pair that shares several
-    buckets comes from the first of them only.
-    """
-    sizes = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b"))
-             .where("a != b").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (members.join(sizes, "key").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-                     "doc_id", "group")
-             .join(sketches, "doc_id"))
-
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Each document once for each of its buckets with several groups: ``key, i, j, doc_id, group,
+    asks, apart`` with one block of the bucket in ``i``."""
+    several = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b"))
+               .where("a != b").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    yes = F.lit(True)
+    return members.join(several, "key").select(
+        "key", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("i"), F.lit(0).alias("j"),
+        "doc_id", "group", yes.alias("asks"), yes.alias("apart"))
+
+
+def _between_blocks(members: DataFrame) -> DataFrame:
+    """The same columns so that every document outside the largest group of its bucket (``apart``)
+    meets each other one: once as the one that ``asks``, in a block of such documents ``i``, and
+    all of them to be asked, in a block of the bucket ``j``. Where one group holds nearly all,
+    its documents are dealt once."""
+    held = members.groupBy("key", "group").agg(F.count("*").alias("n"))
+    several = (held.groupBy("key").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("group", F.struct("n", "group")).alias("largest"))
+               .where("n > most").select("key", "largest", F.ceil(F.col("n") / BLOCK).cast("int").alias("all_blocks"),
+                                         F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int").alias("apart_blocks")))
+    rows = members.join(several, "key").withColumn("apart", F.col("group") != F.col("largest"))
+
+    def own(blocks: str) -> F.Column:
+        return F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+
+    def each(blocks: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    asked = rows.select("key", each("apart_blocks").alias("i"), own("all_blocks").alias("j"), "doc_id", "group",
+                        F.lit(False).alias("asks"), "apart")
+    return asked.unionByName(rows.where("apart").select(
+        "key", own("apart_blocks").alias("i"), each("all_blocks").alias("j"), "doc_id", "group",
+        F.lit(True).alias("asks"), "apart"))
+
+
+def _joining_links(dealt: DataFrame, sketches: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
+    """Links ``u, v`` between similar documents of different groups, only as many in each block as
+    join its groups. A pair that shares several buckets is compared in the first of them."""
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        key, i, j = (rows.column(c)[0].as_py() for c in ("key", "i", "j"))
-        doc, group, own = (rows.column(c).to_numpy() for c in ("doc_id", "group", "own"))
+        key = rows.column("key")[0].as_py()
+        # A copy of the groups, in which joined ones get one name.
+        doc, group = rows.column("doc_id").to_numpy(), rows.column("group").to_numpy().copy()
+        asks, apart = (np.array(rows.column(c).to_pylist(), bool) for c in ("asks", "apart"))
         keys = np.stack(rows.column("keys").to_numpy())
         bins = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
-        first, second = np.flatnonzero(own == i), np.flatnonzero(own == j)
-        found: list[np.ndarray] = []
-        for x in first:
-            y = second[(group[second] != group[x]) & ((doc[second] > doc[x]) | (i != j))]
+        one_side = bool(asks.all())
+        sets = lru_cache(BLOCK)(lambda i: weighted_set(rows.column("text")[i].as_py(), weights.value))
+        asked = np.arange(len(doc)) if one_side else np.flatnonzero(~asks)
+        links = []
+        for x in np.flatnonzero(asks).tolist():
+            # Two documents that both ask meet twice; the smaller one's turn counts.
+            y = asked[(group[asked] != group[x]) & (~apart[asked] | (doc[asked] > doc[x]))]
             if not len(y):
                 continue
             near = sketched_similarity(bins[x], bins[y])
-            here = (near >= SKETCHED) & (keys[x][(keys[y] == keys[x]).argmax(1)] == key)
-            y, near = y[here], near[here]
-            if closest and len(y):
-                y = y[[near.argmax()]]
-            found.append(np.stack([np.minimum(doc[x], doc[y]), np.maximum(doc[x], doc[y])]))
-        u, v = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
+            may = (near >= SKETCHED) & (keys[x][(keys[y] == keys[x]).argmax(1)] == key)
+            for other in y[may][np.argsort(-near[may], kind="stable")].tolist():
+                if group[other] != group[x] and similarity(sets(x), sets(other)) >= threshold:
+                    links.append((doc[x], doc[other]))
+                    group[group == group[other]] = group[x]
+        u, v = np.array(links, np.int64).reshape(-1, 2).T
         return pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,8 +279,8 @@ def _across_groups(members: DataFrame, sketches: DataFrame, closest: bool) -> Da
         if held is not None and len(held):
             yield compare(held)
 
-    return (dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-            .mapInArrow(run, "u long, v long"))
+    return (dealt.join(sketches, "doc_id").join(texts, "doc_id").repartition("key", "i", "j")
+            .sortWithinPartitions("key", "i", "j").mapInArrow(run, "u long, v long"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -304,14 +329,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     links = links.unionByName(tables.keep_table(
         _verified(apart.select("u", "v"), texts, weights, threshold), "near_dedup"))
 
-    seen = pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
     sketches = own.select("doc_id", "keys", "sketch")
-    for closest in (True, False):
-        placed = grouped(members.select("key", "doc_id"), "doc_id", components(links), "group")
-        rest = tables.keep_table(_across_groups(placed, sketches, closest)
-                                 .join(seen, ["u", "v"], "left_anti"), "near_dedup")
-        links = links.unionByName(tables.keep_table(_verified(rest, texts, weights, threshold), "near_dedup"))
-        seen = seen.unionByName(rest)
+    for deal in (_in_blocks, _between_blocks):
+        placed = tables.keep_table(grouped(members.select("key", "doc_id"), "doc_id", components(links), "group"), "near_dedup")
+        links = links.unionByName(tables.keep_table(
+            _joining_links(deal(placed), sketches, texts, weights, threshold), "near_dedup"))
     return (grouped(copies, "first", components(links), "group_id").select("doc_id", "group_id"))
 
 

@@ -10,8 +10,8 @@ from conftest import prose
 from pyspark.sql import functions as F
 
 from plateflow.llm.components import components
-from plateflow.llm.near_dedup import (BUCKETS, _across_groups, _signatures, near_duplicates, shingle_weights,
-                                      similarity, weighted_samples, weighted_set)
+from plateflow.llm.near_dedup import (BUCKETS, _between_blocks, _in_blocks, _joining_links, _signatures, near_duplicates,
+                                      shingle_weights, similarity, weighted_samples, weighted_set)
 
 
 def joined(nodes, links) -> dict:
@@ -71,8 +71,29 @@ def test_repeated_lines_in_a_bucket_with_a_dissimilar_leader(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     signed = _signatures(docs, spark.sparkContext.broadcast(weights)).withColumn("keys", F.array(F.lit(5).cast("long")))
     members = docs.select(F.lit(5).cast("long").alias("key"), "doc_id", F.col("doc_id").alias("group"))
-    found = _across_groups(members, signed.select("doc_id", "keys", "sketch"), closest=False).collect()
-    assert [(x.u, x.v) for x in found] == [(2, 3)]
+    for deal in (_in_blocks, _between_blocks):
+        found = _joining_links(deal(members), signed.select("doc_id", "keys", "sketch"), docs,
+                               spark.sparkContext.broadcast(weights), 0.8).collect()
+        assert [(x.u, x.v) for x in found] == [(2, 3)]
+
+
+def test_a_large_family_gives_few_links(spark):
+    """Made-up copies with one changed word each, all in one bucket and each a group of its own:
+    nearly all pairs are similar, but only as many links as documents leave the tasks."""
+    words, n = prose(5, 120).split(), 1100
+    texts = [(i, " ".join(w if j != i % 120 else f"edit{i}" for j, w in enumerate(words))) for i in range(n)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    weights = spark.sparkContext.broadcast(np.ones(BUCKETS, np.float32))
+    sketches = (_signatures(docs, weights).withColumn("keys", F.array(F.lit(5).cast("long")))
+                .select("doc_id", "keys", "sketch"))
+    members = docs.select(F.lit(5).cast("long").alias("key"), "doc_id", F.col("doc_id").alias("group"))
+    links = [(x.u, x.v) for x in _joining_links(_in_blocks(members), sketches, docs, weights, 0.8).collect()]
+    assert len(links) < n
+    group = joined(range(n), links)
+    assert len(set(group.values())) <= 3
+    placed = spark.createDataFrame([(5, d, g) for d, g in group.items()], "key long, doc_id long, group long")
+    more = [(x.u, x.v) for x in _joining_links(_between_blocks(placed), sketches, docs, weights, 0.8).collect()]
+    assert len(more) <= 9 and len(set(joined(range(n), links + more).values())) == 1
 
 
 def test_odd_documents(odd_documents, no_documents):
