@@ -53,14 +53,15 @@ _HOW = {"full": "full", "reads": "left", "layout": "right", "inner": "inner"}
 
 
 def join_grids(layout: DataFrame, reads: DataFrame, how: str = "reads",
-               by_coordinate: bool = False) -> DataFrame:
+               by_coordinate: bool = False, every_read: bool = False) -> DataFrame:
     """Join layout labels to readings well by well.
 
     ``how`` is ``reads`` (every reading, NULL label where the layout lacks the row), ``full``
     (also layout rows with no reading, with ``read`` and ``od`` NULL), ``layout`` or ``inner``.
     The join is on plate and upper-cased row letter, or on the row text as given when
     ``by_coordinate`` is True. A plate with two different grid rows for one letter yields
-    every combination.
+    every combination. With ``every_read`` the whole layout meets each read of its plate, so a
+    well that a read lacks keeps the read's name.
 
     Returns ``plate_id, read, pos, well, row, col, sample, od``.
     """
@@ -70,7 +71,11 @@ def join_grids(layout: DataFrame, reads: DataFrame, how: str = "reads",
     lay = layout.select("plate_id", letter(F.col("row")).alias("letter"),
                         F.col("row").alias("l_row"),
                         *[F.col(f"c{j}").alias(f"l{j}") for j in _COLS])
-    joined = r.join(lay, ["plate_id", "letter"], _HOW[how])
+    keys = ["plate_id", "letter"]
+    if every_read:
+        lay = lay.join(reads.select("plate_id", "read").distinct(), "plate_id", "left")
+        keys.append("read")
+    joined = r.join(lay, keys, _HOW[how])
     row_text = F.coalesce(F.col("l_row"), F.col("r_row")) if by_coordinate else F.col("letter")
     out = joined.select("plate_id", "read", row_text.alias("row"),
                         _cells({"sample": lambda j: F.col(f"l{j}"),

@@ -59,5 +59,20 @@ def pad_to_roster(cells: DataFrame, expected: DataFrame, keys: Sequence[str]) ->
     return expected.join(cells, list(keys), "full")
 
 
+def pad_groups(cells: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """``cells`` with a row of NULLs for each patient from 1 to the ``size`` column that a ``keys``
+    group lacks.
+
+    A group is one plate's analyte, at most a plate of wells, so its rows fit in one array.
+    """
+    values = [f for f in cells.schema if f.name not in (*keys, size, "patient")]
+    held = cells.groupBy(*keys, size).agg(F.collect_list(F.struct(
+        "patient", *[f.name for f in values])).alias("rows"))
+    missing = F.array_except(F.sequence(F.lit(1), F.col(size)), F.transform("rows", lambda r: r["patient"]))
+    empty = F.transform(missing, lambda p: F.struct(
+        p.alias("patient"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in values]))
+    return held.select(*keys, F.inline(F.concat("rows", empty)))
+
+
 def workbook_names(workbooks: DataFrame) -> DataFrame:
     return workbooks.select("plate_id", output_name(F.col("file_path")).alias("output_name"))

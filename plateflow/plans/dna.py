@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.operators import linear, loess
+from plateflow.operators.grids import join_grids
 from plateflow.operators.standards import labelled_standards as _labelled_standards
 from plateflow.operators.standards import labelled_unknowns as _labelled_unknowns
 from plateflow.plans import sqlparts as Q
 from plateflow.plans.common import plate_wells
 from plateflow.session import state_dir
-from plateflow.sources import sinks
+from plateflow.sources import sinks, tables
 
 KEYS = ("plate_id", "read")
 DUAL_READS = ["TOP", "BOTTOM"]
@@ -32,7 +33,12 @@ def labelled_standards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_unknowns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _labelled_unknowns(plate_wells(spark, tables_dir)).select(
+    """Every well without a labelled standard, for each read of the plates that have readings.
+
+    A well that a read lacks has no ``od``, and one that the layout lacks no ``sample``.
+    """
+    wells = join_grids(tables.layouts(spark, tables_dir), tables.reads(spark, tables_dir), "full", every_read=True)
+    return _labelled_unknowns(wells.where(F.col("read").isNotNull())).select(
         "plate_id", "read", "pos", "sample", "od")
 
 
@@ -43,7 +49,11 @@ def linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _quantified(spark: SparkSession, tables_dir: str, read=None) -> DataFrame:
-    wells = plate_wells(spark, tables_dir, read=read)
+    return quantify_wells(plate_wells(spark, tables_dir, read=read))
+
+
+def quantify_wells(wells: DataFrame) -> DataFrame:
+    """Concentrations of all unknown wells by their plate and read's own calibration line."""
     models = linear.fit_linear(_labelled_standards(wells, require_name=False), KEYS)
     return linear.predict_linear(models, _labelled_unknowns(wells), KEYS)
 
@@ -73,7 +83,11 @@ def dual_read_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     is an equi-join on plate and label, so its size is bounded by one plate's wells.
     Returns ``plate_id, top_pos, bottom_pos, sample, concentration``.
     """
-    q = _quantified(spark, tables_dir, read=DUAL_READS)
+    return pair_reads(_quantified(spark, tables_dir, read=DUAL_READS))
+
+
+def pair_reads(q: DataFrame) -> DataFrame:
+    """:func:`dual_read_pairs` for given predictions."""
     top = q.where(F.col("read") == "TOP").select(
         "plate_id", F.col("pos").alias("top_pos"), F.col("sample").alias("t_sample"),
         F.col("concentration").alias("top"))
@@ -137,8 +151,15 @@ SELECT plate_id, "read", pos, standard, concentration, od FROM lstd
 WHERE standard IS NOT NULL AND concentration IS NOT NULL AND od IS NOT NULL"""
 
 LABELLED_UNKNOWNS_SQL = f"""
-WITH {Q.LABELLED}
-SELECT plate_id, "read", pos, sample, od FROM lunk"""
+WITH {Q.LAYOUT_CELLS}, {Q.READ_CELLS},
+lay AS (
+  SELECT c.*, n."read" FROM lay_cells c
+  JOIN (SELECT DISTINCT plate_id, "read" FROM plate_reads) n ON n.plate_id = c.plate_id)
+SELECT coalesce(r.plate_id, l.plate_id) AS plate_id, coalesce(r."read", l."read") AS "read",
+       {Q.pos('coalesce(r."row", l.row_label)', 'coalesce(r.col, l.col)')} AS pos, l.label AS sample, r.od
+FROM read_cells r FULL JOIN lay l
+  ON l.plate_id = r.plate_id AND l."read" = r."read" AND upper(l.row_label) = upper(r."row") AND l.col = r.col
+WHERE NOT coalesce(regexp_matches(l.label, '[Ss]tandard'), false)"""
 
 LINEAR_FIT_SQL = f"""
 WITH {Q.LABELLED}

@@ -11,15 +11,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.functions.files import GT_ROSTER_SIZE
+from plateflow.functions.files import GT_ROSTER_SIZE, output_name, roster_size
 from plateflow.functions.labels import (end_visit, first_visit, location_well, patient_bare,
                                         patient_optional_prefix, patient_pt_prefix, strip_spaces)
 from plateflow.functions.numbers import number_text, parse_dilution_number
 from plateflow.operators.grids import layout_wells
-from plateflow.operators.reports import (VISIT_COLUMNS, VISITS, pad_to_roster, roster,
+from plateflow.operators.reports import (VISIT_COLUMNS, VISITS, pad_groups, pad_to_roster, roster,
                                          visit_cells, workbook_names)
 from plateflow.plans.common import plate_config, workbooks
 from plateflow.session import state_dir
@@ -32,13 +32,18 @@ def singleplex_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns ``plate_id, pos, line, well, label, patient, visit, value``.
     """
-    books = workbooks(spark, tables_dir, "singleplex").select("plate_id", "sample_dilution")
-    lay = (layout_wells(tables.layouts(spark, tables_dir))
+    return single_analyte_rows(workbooks(spark, tables_dir, "singleplex"), tables.layouts(spark, tables_dir),
+                               tables.analysis_results(spark, tables_dir))
+
+
+def single_analyte_rows(books: DataFrame, layouts: DataFrame, results: DataFrame) -> DataFrame:
+    """:func:`singleplex_rows` for the workbooks ``books`` (``plate_id, sample_dilution``)."""
+    lay = (layout_wells(layouts)
            .select("plate_id", "well", "pos", strip_spaces(F.col("label")).alias("label"))
            .where(F.col("label").isNotNull()))
-    res = (tables.analysis_results(spark, tables_dir)
+    res = (results
            .where(F.coalesce(F.col("role").contains("Unknown"), F.lit(False)))
-           .join(books, "plate_id", "inner")
+           .join(books.select("plate_id", "sample_dilution"), "plate_id", "inner")
            .withColumn("value", parse_dilution_number(F.col("conc")) * F.col("sample_dilution"))
            .where(F.col("value").isNotNull())
            .select("plate_id", "line", "well", "value"))
@@ -49,11 +54,17 @@ def singleplex_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def singleplex_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dilution-scaled ``patient, t1..t4`` per single-analyte workbook, padded to its roster."""
-    rows = (singleplex_rows(spark, tables_dir).where(F.col("visit").isin(list(VISITS)))
+    return single_analyte_report(workbooks(spark, tables_dir, "singleplex"), tables.layouts(spark, tables_dir),
+                                 tables.analysis_results(spark, tables_dir))
+
+
+def single_analyte_report(books: DataFrame, layouts: DataFrame, results: DataFrame) -> DataFrame:
+    """:func:`singleplex_report` for the workbooks ``books`` (``plate_id, file_path,
+    sample_dilution``)."""
+    rows = (single_analyte_rows(books, layouts, results).where(F.col("visit").isin(list(VISITS)))
             .withColumn("text", number_text(F.col("value"))))
     cells = visit_cells(rows, ["plate_id", "patient"], "text",
                         order=F.struct(F.col("pos"), F.col("line"), F.col("text"))).drop("joined")
-    books = workbooks(spark, tables_dir, "singleplex")
     report = pad_to_roster(cells, roster(books), ["plate_id", "patient"])
     return report.join(workbook_names(books), "plate_id", "inner").select(
         "plate_id", "output_name", "patient", *VISIT_COLUMNS)
@@ -86,7 +97,12 @@ def multiplex_rows(spark: SparkSession, tables_dir: str, analytes: DataFrame | N
     multiplex table (distinct rows), as the streaming report does.
     """
     mx = tables.multiplex_results(spark, tables_dir) if results is None else results
-    lay = (layout_wells(tables.layouts(spark, tables_dir), upper=False)
+    return panel_rows(tables.layouts(spark, tables_dir), mx, analytes)
+
+
+def panel_rows(layouts: DataFrame, mx: DataFrame, analytes: DataFrame | None = None) -> DataFrame:
+    """:func:`multiplex_rows` for given layout grids and results."""
+    lay = (layout_wells(layouts, upper=False)
            .where(F.col("label").isNotNull()).select("plate_id", "well", "label"))
     res = (mx.where(F.coalesce(F.col("sample").contains("Unknown"), F.lit(False)))
            .withColumn("well", location_well(F.col("location")))
@@ -119,24 +135,41 @@ def _multiplex_report(rows: DataFrame, expected: DataFrame) -> DataFrame:
     return out.withColumn("name", F.when(F.col("joined") > 0, F.col("analyte")))
 
 
-def multiplex_report(spark: SparkSession, tables_dir: str,
-                     results: DataFrame | None = None) -> DataFrame:
+def well_order() -> Column:
+    """Sorts the values of a report cell by their wells: row letter, then column number."""
+    return F.struct(F.substring("well", 1, 1), F.expr("try_cast(substring(well, 2) AS int)"), F.col("value"))
+
+
+def any_panel_report(books: DataFrame, rows: DataFrame, order: Column | None = None) -> DataFrame:
+    """Blocks of the workbooks ``books`` (``plate_id, file_path``) from their labelled results.
+
+    Every analyte of a plate has a row for each patient of the roster; they are added within the
+    plate's own groups, so the results are read and joined once.
+    """
+    rows = (rows.join(books.select("plate_id"), "plate_id", "left_semi")
+            .withColumn("patient", patient_pt_prefix(F.col("label")))
+            .withColumn("visit", end_visit(F.col("label"))))
+    cells = visit_cells(rows, ["plate_id", "analyte", "patient"], "value", order=well_order() if order is None else order)
+    cells = cells.withColumn("name", F.when(F.col("joined") > 0, F.col("analyte"))).drop("joined")
+    names = books.select("plate_id", output_name(F.col("file_path")).alias("output_name"),
+                         roster_size(F.col("file_path")).alias("roster"))
+    return pad_groups(cells.join(names, "plate_id"), ["plate_id", "output_name", "analyte"], "roster").select(
+        "plate_id", "output_name", "analyte", "patient", "name", *VISIT_COLUMNS)
+
+
+def multiplex_report(spark: SparkSession, tables_dir: str, results: DataFrame | None = None,
+                     order: Column | None = None) -> DataFrame:
     """Roster-padded ``patient, name, t1..t4`` blocks per analyte of every multiplex workbook.
 
-    ``results`` (rows of the multiplex table) limits the report to the plates it holds.
+    ``results`` (rows of the multiplex table) limits the report to the plates it holds; ``order``
+    sorts the values of a cell, by default by the text of their location.
     """
     books = workbooks(spark, tables_dir, "multiplex")
     if results is not None:
         books = books.join(results.select("plate_id").distinct(), "plate_id", "left_semi")
-    rows = (multiplex_rows(spark, tables_dir, results=results)
-            .join(books.select("plate_id"), "plate_id", "left_semi")
-            .withColumn("patient", patient_pt_prefix(F.col("label")))
-            .withColumn("visit", end_visit(F.col("label"))))
-    analytes = rows.select("plate_id", "analyte").distinct()
-    expected = roster(books).join(analytes, "plate_id", "inner")
-    report = _multiplex_report(rows, expected)
-    return report.join(workbook_names(books), "plate_id", "inner").select(
-        "plate_id", "output_name", "analyte", "patient", "name", *VISIT_COLUMNS)
+    by_location = F.struct(F.col("location"), F.col("value"))
+    return any_panel_report(books, multiplex_rows(spark, tables_dir, results=results),
+                            by_location if order is None else order)
 
 
 def panel_analytes(spark: SparkSession, tables_dir: str, first: int = 5) -> DataFrame:
@@ -179,7 +212,7 @@ def directory_multiplex_report(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """The multiplex directory job: analyte blocks stacked, one CSV per workbook."""
     out = out_dir or state_dir(spark, "multiplex_reports")
-    report = sinks.materialize(multiplex_report(spark, tables_dir), f"{out}/table")
+    report = sinks.materialize(multiplex_report(spark, tables_dir, order=well_order()), f"{out}/table")
     write_directory_report(report, f"{out}/csv")
     return report
 
@@ -193,11 +226,11 @@ def fixed_panel_multiplex_report(spark: SparkSession, tables_dir: str,
     return report
 
 
-def write_directory_report(report: DataFrame, out_dir: str) -> None:
+def write_directory_report(report: DataFrame, out_dir: str, key: str = "plate_id") -> None:
     """One CSV per workbook, below its ``output_name`` and plate, so workbooks of the same name in
     different folders stay apart; analytes stacked, NULL as empty."""
     sort = [c for c in ("analyte", "patient") if c in report.columns]
-    sinks.write_per_group(report, out_dir, ["output_name", "plate_id"], sort)
+    sinks.write_per_group(report, out_dir, ["output_name", key], sort)
 
 
 def write_plate_report(report: DataFrame, out_dir: str) -> None:
@@ -258,7 +291,7 @@ SELECT p.plate_id, b.output_name, p.patient, p.t1, p.t2, p.t3, p.t4
 FROM padded p JOIN sp_books b ON b.plate_id = p.plate_id"""
 
 DIRECTORY_MULTIPLEX_REPORT_SQL = f"""
-WITH {Q.ANY_PANEL_REPORT}
+WITH {Q.any_panel_report("substr(well, 1, 1), TRY_CAST(substr(well, 2) AS INTEGER), value")}
 SELECT r.plate_id, b.output_name, r.analyte, r.patient, r.name, r.t1, r.t2, r.t3, r.t4
 FROM report r JOIN books b ON b.plate_id = r.plate_id"""
 

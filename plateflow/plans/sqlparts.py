@@ -195,13 +195,14 @@ def visit_lists(value: str, order: str) -> str:
 
 
 def multiplex_report(books: str, analytes: str, patient: str, visit: str,
-                     padded: str = "SELECT DISTINCT plate_id, analyte FROM r_rows") -> str:
+                     padded: str = "SELECT DISTINCT plate_id, analyte FROM r_rows",
+                     order: str = "location, value") -> str:
     """CTEs ending in ``report``: roster-padded visit cells per plate, analyte and patient.
 
     ``patient`` and ``visit`` are SQL expressions over the layout ``label``.
     ``books`` lists the plates with ``roster_size``; ``analytes`` (plate_id, analyte) the
     analytes a plate reports and a layout-only well counts for; ``padded`` those that get rows
-    for the whole roster.
+    for the whole roster; ``order`` sorts the values of a cell.
     """
     return f"""{MX_JOINED},{BOOKS},
 r_books AS ({books}),
@@ -212,17 +213,17 @@ r_res AS (
   JOIN r_analytes a ON a.plate_id = u.plate_id AND a.analyte = u.analyte
   WHERE u.plate_id IN (SELECT plate_id FROM r_books)),
 r_join AS (
-  SELECT coalesce(r.plate_id, l.plate_id) AS plate_id, r.location, r.analyte, r.value, l.label
+  SELECT coalesce(r.plate_id, l.plate_id) AS plate_id, r.location, r.well, r.analyte, r.value, l.label
   FROM r_res r FULL JOIN r_lay l ON l.plate_id = r.plate_id AND l.well = r.well),
 r_rows AS (
-  SELECT plate_id, location, analyte, value, label FROM r_join WHERE analyte IS NOT NULL
+  SELECT plate_id, location, well, analyte, value, label FROM r_join WHERE analyte IS NOT NULL
   UNION ALL
-  SELECT j.plate_id, j.location, a.analyte, j.value, j.label
+  SELECT j.plate_id, j.location, j.well, a.analyte, j.value, j.label
   FROM r_join j JOIN r_analytes a ON a.plate_id = j.plate_id WHERE j.analyte IS NULL),
 r_parsed AS (SELECT *, {patient} AS patient, {visit} AS visit FROM r_rows),
 r_cells AS (
   SELECT plate_id, analyte, patient, count(*) AS joined,
-         {visit_lists('value', 'location, value')}
+         {visit_lists('value', order)}
   FROM r_parsed GROUP BY plate_id, analyte, patient),
 r_expected AS (
   SELECT b.plate_id, a.analyte, CAST(k AS INTEGER) AS patient
@@ -238,10 +239,14 @@ report AS (
 
 
 # The any-panel report: every analyte of a plate's export, Pt-prefixed labels, end visits.
-ANY_PANEL_REPORT = multiplex_report(
-    "SELECT plate_id, roster_size FROM books WHERE assay = 'multiplex'",
-    "SELECT DISTINCT plate_id, analyte FROM mx",
-    patient_pt("label"), end_visit("label"))
+def any_panel_report(order: str = "location, value") -> str:
+    return multiplex_report(
+        "SELECT plate_id, roster_size FROM books WHERE assay = 'multiplex'",
+        "SELECT DISTINCT plate_id, analyte FROM mx",
+        patient_pt("label"), end_visit("label"), order=order)
+
+
+ANY_PANEL_REPORT = any_panel_report()
 
 
 def censor_mark(text: str) -> str:
