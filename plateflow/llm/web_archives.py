@@ -61,13 +61,12 @@ def _record(page_id, url: str, payload: bytes, digest: str, refers_to, date: str
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """``page_id, refers_to`` of every page whose payload a page of larger id also has."""
-    hashed = tables.keep_table(
-        pages.select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("digest")), "archives")
+    """``page_id, digest, refers_to`` of every page whose payload a page of larger id also has."""
+    hashed = tables.keep_table(pages.select("page_id", "digest"), "archives")
     shared = (hashed.groupBy("digest").agg(F.count("*").alias("n"), F.max("page_id").alias("refers_to"))
               .where("n > 1").drop("n"))
     shared = tables.keep_table(shared, "archives")
-    return hashed.join(shared, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return hashed.join(shared, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -75,7 +74,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     and return the index, which is kept there too.
 
     The payload is the html in UTF-8 (null: empty). Line breaks in URLs are percent-encoded; a
-    page without URL or id gets a name instead.
+    page without URL or id gets a name instead. Pages that share an id each have a record, and only
+    one whose own payload a page of larger id repeats is a revisit.
     """
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -100,8 +100,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                                                                  pa.string(), pa.string()))],
                     ["page_id", "file", "offset", "length", "url", "payload_digest"])
 
-    named = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    rows = named.join(revisits(named), "page_id", "left")
+    named = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html",
+                         F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
+    rows = named.join(revisits(named), ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     rows.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     return pages.sparkSession.read.parquet(f"{folder}/index")
 

@@ -9,6 +9,21 @@ from conftest import DOCUMENTS, prose
 import corpus_pipeline
 
 
+def test_copies_by_text_not_by_id(spark, tmp_path):
+    """Made-up rows with null and repeated ids, and columns named like those of the mix."""
+    a, b, c = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, a + " "), (2, a), (2, b), (2, b), (None, c), (None, prose(4, 50)), (None, None), (3, "")]
+    docs = (spark.createDataFrame(rows, "doc_id long, text string")
+            .selectExpr("doc_id", "text", "'s' as source", "'x' as taken", "'y' as again"))
+    kept = corpus_pipeline.drop_copies(spark, docs, str(tmp_path))
+    got = [(r.doc_id, r.text) for r in kept.collect()]
+    assert kept.columns == docs.columns and len(got) == 5
+    assert {(1, a + " "), (2, b), (None, c), (None, prose(4, 50))} < set(got)
+    mixed = corpus_pipeline.mix_sources(spark, kept, str(tmp_path)).collect()
+    assert {r.doc_id for r in mixed} == {1, 2, None} and all(r.taken == r["size"] * r.copies > 0 for r in mixed)
+    assert corpus_pipeline.drop_copies(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
 def test_stages(spark, tmp_path):
     r = random.Random(4)
     docs, labels = [], []

@@ -58,6 +58,15 @@ def test_archives_are_plain_gzip(spark):
         assert records == index.where(F.col("file") == name).count()
 
 
+def test_a_repeated_id_keeps_both_payloads(spark):
+    pages = spark.createDataFrame([(1, "u", "same"), (1, "u", "own"), (2, "u", "same"), (None, "u", "same")],
+                                  "page_id long, url string, html string")
+    folder = state_dir(spark, "test_archives")
+    got = read_records(write_archives(pages, folder), folder).collect()
+    assert sorted((r.page_id or 0, r.payload or "", r.refers_to or 0) for r in got) == [
+        (0, "same", 0), (1, "", 2), (1, "own", 0), (2, "same", 0)]
+
+
 def test_no_pages(spark):
     folder = state_dir(spark, "archives")
     assert read_records(write_archives(pages(spark, []), folder), folder).count() == 0
