@@ -6,9 +6,9 @@ word before each place (the Burrows-Wheeler transform) extends all intervals to
 a longer phrase is kept only if it also extends a kept phrase to the right. Counts of the shards
 are summed.
 
-Most phrases of a shard are rare in the whole corpus. A first pass sums the counts of phrases of up
-to three words by hash, and a bit map of fixed size marks the frequent ones; the second pass writes
-out only phrases made of marked ones. Hashes that collide let rare phrases through, which their sums then
+Most phrases of a shard are rare in the whole corpus. A first pass sums the counts of words and
+pairs by hash, and a bit map of fixed size marks the frequent ones; the second pass writes out only
+phrases made of marked ones. Hashes that collide let rare phrases through, which their sums then
 remove, so the result is exact at every size.
 """
 
@@ -29,7 +29,7 @@ from plateflow.llm.words import mixed
 SHARD = 500_000
 #: Bits of the map of frequent short phrases, and their greatest length.
 BITS = 1 << 26
-MARKED = 3
+MARKED = 2
 BREAK = b"."
 BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 COUNTS = "lang string, phrase string, n_words long, n long"
