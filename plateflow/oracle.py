@@ -12,11 +12,11 @@ from collections.abc import Callable
 
 def _modules():
     from plateflow.plans import (cohort, dna, elisa, grids, inventory, labels, multiplex,
-                                 quality, reports)
+                                 precision, quality, reports, tracking)
     from plateflow.streaming import ingest, report, upsert
 
     return (grids, labels, inventory, multiplex, quality, elisa, dna, reports, cohort, ingest,
-            report, upsert)
+            report, upsert, precision, tracking)
 
 
 def reference_sql() -> dict[str, str]:

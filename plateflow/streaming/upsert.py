@@ -2,118 +2,65 @@
 
 A re-export of a well replaces the earlier row: per key the row with the latest ``loaded_at``
 wins, and on equal ``loaded_at`` the greatest value text (NULL lowest). The winner is chosen by
-a ``max_by`` aggregate, which is partial (map-side), so a hot key never gathers its rows in
+a ``max`` aggregate, which is partial (map-side), so a hot key never gathers its rows in
 one place. Merging the same batch again yields the same table.
 
-The target is split into hash buckets of the plate. A merge rewrites only the buckets its
-arrivals touch, into a new version folder ``v=<n>/bucket=<b>/`` written by one job; a
-version counts once its job has committed (its ``_SUCCESS`` marker exists), so a merge that
-failed half-way is never read and can simply be run again. The current table is, per bucket,
-its latest committed version; the listing of version folders is the only driver-side work
-(a few entries per merge).
+The target is a plain Parquet table that only grows: a merge appends the arrivals that beat what
+their keys hold, and a reader takes the latest row of each key. Nothing is rewritten, so a merge
+that failed half-way is simply run again: what it had written already is the same as what the next
+run would write. The table is partitioned by ranges of plate ids, and a merge reads only the
+ranges its arrivals touch, however many plates the table holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY = ["plate_id", "location", "analyte"]
 COLUMNS = ["plate_id", "location", "analyte", "sample", "value", "total_events", "loaded_at"]
 SCHEMA = ("plate_id bigint, location string, analyte string, sample string, value string, "
           "total_events int, loaded_at timestamp")
-BUCKETS = 16
+PLATES_PER_PARTITION = 1000
+
+
+def _version() -> Column:
+    """All columns outside the key, in the order that decides which row is later."""
+    return F.struct("loaded_at", "value", "sample", "total_events")
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """The winning row of every key."""
-    rest = [c for c in COLUMNS if c not in KEY]
-    order = F.struct("loaded_at", "value", "sample", "total_events")
-    won = rows.groupBy(*KEY).agg(F.max_by(F.struct(*rest), order).alias("w"))
-    return won.select(*KEY, *[F.col(f"w.{c}").alias(c) for c in rest])
-
-
-def _bucket(plate_id: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(plate_id), F.lit(BUCKETS)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def _committed(spark: SparkSession, target: str) -> dict[int, dict[int, str]]:
-    """Committed versions: version -> bucket -> folder."""
-    fs, jvm = _fs(spark, target)
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    if not fs.exists(root):
-        return {}
-    out: dict[int, dict[int, str]] = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("v=")):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        buckets = {}
-        for b in fs.listStatus(status.getPath()):
-            bname = b.getPath().getName()
-            if b.isDirectory() and bname.startswith("bucket="):
-                buckets[int(bname.split("=", 1)[1])] = b.getPath().toString()
-        out[int(name.split("=", 1)[1])] = buckets
-    return out
-
-
-def _next_version(spark: SparkSession, target: str) -> int:
-    """One above every version folder present, committed or left by a failed merge."""
-    fs, jvm = _fs(spark, target)
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    if not fs.exists(root):
-        return 0
-    seen = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
-            if st.isDirectory() and st.getPath().getName().startswith("v=")]
-    return max(seen, default=-1) + 1
-
-
-def _current(versions: dict[int, dict[int, str]]) -> dict[int, str]:
-    """Per bucket, the folder of its latest committed version."""
-    out: dict[int, str] = {}
-    for v in sorted(versions):
-        out.update(versions[v])
-    return out
-
-
-def _read(spark: SparkSession, folders: list[str]) -> DataFrame | None:
-    if not folders:
-        return None
-    return spark.read.parquet(*folders).select(*COLUMNS)
+    won = rows.groupBy(*KEY).agg(F.max(_version()).alias("won"))
+    return won.select(*KEY, "won.*").select(*COLUMNS)
+
+
+def _stored(spark: SparkSession, target: str) -> DataFrame:
+    """Every row ever merged, with the range of plates it is stored under."""
+    return spark.read.schema(f"{SCHEMA}, plates bigint").parquet(target)
 
 
 def read_results(spark: SparkSession, target: str) -> DataFrame:
     """The current content of the target table."""
-    versions = _committed(spark, target)
-    if not versions:
-        raise FileNotFoundError(f"no results table at {target}")
-    current = _read(spark, list(_current(versions).values()))
-    return current if current is not None else spark.createDataFrame([], SCHEMA)
-
-
-def upsert_results(spark: SparkSession, target: str, arrivals: DataFrame) -> int:
-    """Merge ``arrivals`` into the target; returns the new version number."""
-    versions = _committed(spark, target)
-    arriving = arrivals.select(*COLUMNS).withColumn("bucket", _bucket(F.col("plate_id")))
-    # At most BUCKETS small integers: the buckets this merge rewrites.
-    touched = sorted(r[0] for r in arriving.select("bucket").distinct().collect())
-    current = _current(versions)
-    old = _read(spark, [current[b] for b in touched if b in current])
-    merged = arriving.drop("bucket")
-    if old is not None:
-        merged = old.unionByName(merged)
-    nxt = _next_version(spark, target)
-    (latest_per_key(merged).withColumn("bucket", _bucket(F.col("plate_id")))
-     .write.mode("errorifexists").partitionBy("bucket").parquet(f"{target}/v={nxt}"))
-    return nxt
+    return latest_per_key(_stored(spark, target))
+
+
+def upsert_results(spark: SparkSession, target: str, arrivals: DataFrame) -> None:
+    """Merge ``arrivals`` into the target, which is created if it does not exist."""
+    arriving = arrivals.select(*COLUMNS).withColumn(
+        "plates", F.floor(F.col("plate_id") / PLATES_PER_PARTITION).cast("bigint"))
+    arriving.limit(0).write.mode("append").partitionBy("plates").parquet(target)
+    # One number for each thousand plates that arrive.
+    touched = [r[0] for r in arriving.select("plates").distinct().collect()]
+    stored = _stored(spark, target).where(F.col("plates").isin(touched))
+    both = (stored.withColumn("arrives", F.lit(False))
+            .unionByName(arriving.withColumn("arrives", F.lit(True))))
+    versions = both.groupBy("plates", *KEY).agg(
+        F.max(F.when(F.col("arrives"), _version())).alias("new"),
+        F.max(F.when(~F.col("arrives"), _version())).alias("old"))
+    later = versions.where("new is not null and (old is null or new > old)")
+    (later.select(*KEY, "plates", "new.*").select(*COLUMNS, "plates").repartition("plates")
+     .write.mode("append").partitionBy("plates").parquet(target))
 
 
 def results_merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,20 +119,24 @@ def test_upsert_order_of_arrivals_does_not_matter(spark, tmp_path):
     assert upsert.read_results(spark, a).where(F.col("value") == "4.0").count() == 1
 
 
-def test_upsert_rewrites_only_touched_buckets_and_ignores_failed_merges(spark, tmp_path):
+def test_upsert_appends_only_what_changes(spark, tmp_path):
+    """A merge adds rows for new and later versions only; one that is run again adds none."""
     target = str(tmp_path / "target")
-    rows = [(p, "1(1,A1)", "Unknown1", "IL-6", "1.0", 5, T0) for p in range(40)]
+    stored = lambda: spark.read.parquet(target).count()
+    rows = [(p, "1(1,A1)", "Unknown1", "IL-6", "1.0", 5, T0) for p in range(0, 4000, 100)]
     upsert.upsert_results(spark, target, spark.createDataFrame(rows, MX))
-    first = {d for d in os.listdir(os.path.join(target, "v=0")) if d.startswith("bucket=")}
-    # A merge that stopped before its commit leaves a folder without _SUCCESS: never read.
-    spark.createDataFrame([(0, "1(1,A1)", "Unknown1", "IL-6", "99", 5, T0)], MX).write.parquet(
-        os.path.join(target, "v=1", "bucket=0"))
-    assert not os.path.exists(os.path.join(target, "v=1", "_SUCCESS"))
-    later = T0 + dt.timedelta(days=1)
-    v = upsert.upsert_results(spark, target, spark.createDataFrame(
-        [(7, "1(1,A1)", "Unknown1", "IL-6", "2.0", 5, later)], MX))
-    assert v == 2
-    touched = [d for d in os.listdir(os.path.join(target, f"v={v}")) if d.startswith("bucket=")]
-    assert len(touched) == 1 and len(first) > 1
+    assert stored() == 40 and len([d for d in os.listdir(target) if d.startswith("plates=")]) == 4
+    later = [(700, "1(1,A1)", "Unknown1", "IL-6", "2.0", 5, T0 + dt.timedelta(days=1)),
+             (800, "1(1,A1)", "Unknown1", "IL-6", "0.5", 5, T0 - dt.timedelta(days=1)),
+             (900, "1(1,A1)", "Unknown1", "IL-6", None, 5, T0)]
+    for _ in range(2):
+        upsert.upsert_results(spark, target, spark.createDataFrame(later + rows[:3], MX))
+        assert stored() == 41
     out = {r.plate_id: r.value for r in upsert.read_results(spark, target).collect()}
-    assert len(out) == 40 and out[7] == "2.0" and out[0] == "1.0"
+    assert len(out) == 40 and out[700] == "2.0" and out[800] == out[900] == "1.0"
+
+
+def test_upsert_of_nothing_creates_an_empty_table(spark, tmp_path):
+    target = str(tmp_path / "target")
+    upsert.upsert_results(spark, target, spark.createDataFrame([], MX))
+    assert upsert.read_results(spark, target).count() == 0
