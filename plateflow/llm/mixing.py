@@ -5,7 +5,12 @@ times its size is taken ``floor(r)`` times, and once more with probability ``r -
 Drawing these extra copies independently would miss the target by chance, so they are drawn
 dependently: two documents with fractional probabilities exchange expected words until one of
 them is certainly in or certainly out, and the other goes on to meet the next document. The
-expected number of words never changes, so a source ends within one document of its target.
+expected number of words never changes, so only the last document of a source is left to round.
+
+That last document must be a short one, or its rounding misses the target by half its length.
+Documents are therefore rounded in strata of like size, the longest first, and what the last
+document of a stratum adds or lacks is shared among all shorter documents of its source, whose
+ratio changes a little. A source ends as near to its target as its shortest documents allow.
 
 Documents meet in blocks of bounded size. Each block leaves one undecided document, and these
 meet again one level up, so the rounding is a reduction tree over blocks of one source: a hot
@@ -25,6 +30,8 @@ from plateflow.llm import tables
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK = 256
 UNIT = "struct<draw: bigint, doc_id: bigint, size: bigint, p: double>"
+# What every undecided document carries about its source and stratum.
+PLAN = ["source", "source_size", "target", "n_docs", "shorter", "ratio", "whole"]
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3),
@@ -94,18 +101,44 @@ def _meet(state: Column, other: Column, seed: int) -> Column:
 
 
 def _round_blocks(units: DataFrame, blocks: Column, seed: int) -> DataFrame:
-    """Settle each block of a source's documents but for one: ``source, done, open``."""
+    """Settle each block of a stratum's documents but for one: the plan's columns, ``done, open``."""
     start = F.struct(
         F.expr("cast(array() as array<struct<doc_id: bigint, size: bigint, extra: int>>)").alias("done"),
         F.element_at("units", 1).alias("open"))
     settled = F.aggregate(F.slice("units", 2, F.size("units")), start,
                           lambda state, other: _meet(state, other, seed))
     return (units
-            .groupBy("source", "source_size", "target", "n_docs",
-                     F.pmod(F.xxhash64("unit.doc_id", "unit.draw", F.lit(seed)), blocks).alias("block"))
+            .groupBy(*PLAN, F.pmod(F.xxhash64("unit.doc_id", "unit.draw", F.lit(seed)), blocks).alias("block"))
             .agg(F.array_sort(F.collect_list("unit")).alias("units"))
-            .select("source", "source_size", "target", "n_docs", settled.alias("settled"))
-            .select("source", "source_size", "target", "n_docs", "settled.done", "settled.open"))
+            .select(*PLAN, settled.alias("settled"))
+            .select(*PLAN, "settled.done", "settled.open"))
+
+
+def _strata(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """Documents of each source and stratum, and the words in the source's shorter strata."""
+    below = (Window.partitionBy("source").orderBy("stratum")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    counted = (sized.where("size > 0").groupBy("source", "stratum")
+               .agg(F.count("*").alias("n_docs"), F.sum("size").alias("words"))
+               .withColumn("shorter", F.coalesce(F.sum("words").over(below), F.lit(0))))
+    return (counted.alias("c").join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
+            .select("c.source", "stratum", "c.n_docs", "shorter", "source_size", "target"))
+
+
+def _decide_last(last: DataFrame, most: float, seed: int) -> DataFrame:
+    """Round the one open document of each stratum: adds ``extra`` and the next ``ratio``.
+
+    It is drawn by its probability where the shorter documents can make up for either outcome,
+    and rounded to the nearer end where they cannot.
+    """
+    size, p, room = F.col("open.size"), F.col("open.p"), F.col("shorter")
+    wanted = F.col("ratio") * room
+    either = (wanted >= (1 - p) * size) & (wanted + p * size <= most * room)
+    u = F.pmod(F.xxhash64("open.doc_id", "open.draw", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    extra = F.when(either, u < p).otherwise(p >= 0.5).cast("int")
+    left = F.try_divide(wanted + (p - F.col("extra")) * size, room)
+    return last.withColumn("extra", extra).withColumn(
+        "next_ratio", F.greatest(F.lit(0.0), F.least(F.lit(float(most)), left)))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0,
@@ -116,43 +149,51 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3
     ``size`` counts the words of the text (null and empty texts: 0, never taken);
     ``taken`` is ``copies * size``. Null sources form a source of their own.
     """
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    # Sizes of one stratum differ by less than a factor of eight. Sorted by it, the pages of the
+    # written table that a stratum does not need are skipped.
     sized = tables.keep_table(
-        docs.select("doc_id", "source",
-                    F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")),
-        "mixing")
+        docs.select("doc_id", "source", words.alias("size"))
+        .withColumn("stratum", F.ceil(F.length(F.bin("size")) / 3).cast("int"))
+        .sortWithinPartitions("stratum"), "mixing")
     targets = tables.keep_table(source_targets(sized, weights, most), "mixing")
-    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    # A ratio that is whole but for rounding errors leaves nothing to draw.
-    whole = F.when(F.abs(ratio - F.round(ratio)) < 1e-9, F.round(ratio)).otherwise(F.floor(ratio))
-    planned = (sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-               .select("d.doc_id", "d.source", "d.size", "t.source_size", "t.target", "t.n_docs",
-                       whole.cast("int").alias("whole"),
-                       F.greatest(F.lit(0.0), ratio - whole).alias("p")))
-    drawn = (F.col("p") > 0) & (F.col("size") > 0)
-    certain = planned.where(~drawn).withColumn("extra", F.lit(0))
-    units = planned.where(drawn).select(
-        "source", "source_size", "target", "n_docs",
-        F.struct(F.xxhash64("doc_id", F.lit(seed)).alias("draw"), F.col("doc_id").cast("long").alias("doc_id"),
-                 F.col("size"), F.col("p")).cast(UNIT).alias("unit"))
-
-    most_docs = targets.agg(F.max("n_docs")).first()[0] or 0
-    levels = max(1, math.ceil(math.log(max(most_docs, 2), BLOCK)))
-    decided = []
-    for level in range(1, levels + 1):
-        blocks = F.greatest(F.lit(1), F.ceil(F.col("n_docs") / float(BLOCK ** level))).cast("long")
-        settled = tables.keep_table(_round_blocks(units, blocks, seed + level), "mixing")
-        keys = ["source", "source_size", "target"]
-        decided.append(settled.select(*keys, F.explode("done").alias("unit")).select(*keys, "unit.*"))
-        units = settled.select(*keys, "n_docs", F.col("open").alias("unit"))
-    # One document of each source is still open: the nearer end misses the target least.
-    decided.append(units.select(*keys, "unit.doc_id", "unit.size",
-                                F.when(F.col("unit.p") >= 0.5, 1).otherwise(0).alias("extra")))
+    strata = tables.keep_table(_strata(sized, targets), "mixing")
+    ratios = targets.select("source", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("ratio"))
 
     columns = ["doc_id", "source", "size", "source_size", "target"]
-    result = certain.select(*columns, F.when(F.col("size") > 0, F.col("whole")).otherwise(0).alias("copies"))
-    whole_copies = F.floor(F.col("target") / F.col("source_size")).cast("int")
-    for part in decided:
-        result = result.unionByName(part.select(*columns, (whole_copies + F.col("extra")).alias("copies")))
+    result = (sized.where("size = 0").alias("d")
+              .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
+              .select("d.doc_id", "d.source", "d.size", "t.source_size", "t.target", F.lit(0).alias("copies")))
+    # One row for each stratum: at most 21, since a size has at most 63 bits.
+    largest = strata.groupBy("stratum").agg(F.max("n_docs").alias("n")).orderBy(F.desc("stratum")).collect()
+    for stratum, most_docs in largest:
+        plan, ratio = strata.where(F.col("stratum") == stratum), F.col("ratio")
+        # A ratio that is whole but for rounding errors leaves nothing to draw.
+        whole = F.when(F.abs(ratio - F.round(ratio)) < 1e-9, F.round(ratio)).otherwise(F.floor(ratio))
+        plan = (plan.alias("s").join(ratios.alias("r"), F.col("s.source").eqNullSafe(F.col("r.source")))
+                .select("s.*", "ratio", whole.cast("int").alias("whole")))
+        planned = (sized.where((F.col("stratum") == stratum) & (F.col("size") > 0)).alias("d")
+                   .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+                   .select("d.doc_id", "d.size", *[f"p.{c}" for c in PLAN])
+                   .withColumn("p", F.greatest(F.lit(0.0), ratio - F.col("whole"))))
+        parts = [planned.where("p = 0").select(*columns, F.col("whole").alias("copies"))]
+        units = planned.where("p > 0").select(*PLAN, F.struct(
+            F.xxhash64("doc_id", F.lit(seed)).alias("draw"), F.col("doc_id").cast("long").alias("doc_id"),
+            F.col("size"), F.col("p")).cast(UNIT).alias("unit"))
+        for level in range(1, max(1, math.ceil(math.log(max(most_docs, 2), BLOCK))) + 1):
+            blocks = F.greatest(F.lit(1), F.ceil(F.col("n_docs") / float(BLOCK ** level))).cast("long")
+            settled = tables.keep_table(_round_blocks(units, blocks, seed + level), "mixing")
+            parts.append(settled.select(*PLAN, F.explode("done").alias("unit")).select(
+                *PLAN, "unit.*").select(*columns, (F.col("whole") + F.col("extra")).alias("copies")))
+            units = settled.select(*PLAN, F.col("open").alias("unit"))
+        last = _decide_last(settled, most, seed)
+        parts.append(last.select("open.doc_id", "source", "open.size", "source_size", "target",
+                                 (F.col("whole") + F.col("extra")).alias("copies")))
+        for part in parts:
+            result = result.unionByName(part)
+        ratios = tables.keep_table(
+            ratios.alias("r").join(last.alias("l"), F.col("r.source").eqNullSafe(F.col("l.source")), "left")
+            .select("r.source", F.coalesce("l.next_ratio", "r.ratio").alias("ratio")), "mixing")
     return result.withColumn("taken", F.col("copies") * F.col("size"))
 
 

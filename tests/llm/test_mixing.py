@@ -38,11 +38,24 @@ def test_sources_meet_their_targets(spark):
         own = [r for r in rows if r.source == s]
         assert {r.source_size for r in own} == {size}
         assert own[0].target == pytest.approx(target)
-        assert abs(sum(r.taken for r in own) - target) <= max(r["size"] for r in own) / 2 + 1e-6
+        assert abs(sum(r.taken for r in own) - target) <= 4
     assert all(0 <= r.copies <= 3 and r.taken == r.copies * r["size"] for r in rows)
     assert len(rows) == 3000
 
 
+def test_one_very_long_document_does_not_spoil_the_target(spark):
+    """Short documents make up for what rounding a long one adds or lacks."""
+    docs = spark.createDataFrame(
+        [(i, "w " * n, s) for s, first in (("a", 0), ("b", 1000), ("c", 2000))
+         for i, n in enumerate([20000, 3000] + [1 + k % 40 for k in range(900)], first)],
+        "doc_id long, text string, source string")
+    taken, target = {}, {}
+    for r in mix(docs).collect():
+        taken[r.source] = taken.get(r.source, 0) + r.taken
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 4 for s in target)
+
+
 def test_small_sources_stop_at_the_cap(spark):
     docs = spark.createDataFrame([(1, "w " * 900, "a"), (2, "w " * 10, "b"), (3, "w", "c"), (4, None, "d")],
                                  "doc_id long, text string, source string")
