@@ -57,8 +57,9 @@ def test_quantified_unknowns_lie_on_their_curve(spark, tables_dir):
     for r in rows:
         m = models[r.plate_id]
         assert m.status == "converged"
-        # The power of the sum as exp(-E log1p(.)): fits with a very large E need it.
-        od = m.d + (m.a - m.d) * math.exp(-m.e * math.log1p((r.conc_diluted / m.c) ** m.b))
+        # The power of the sum by logarithms: very large E and very steep curves need it.
+        z = m.b * math.log(r.conc_diluted / m.c)
+        od = m.d + (m.a - m.d) * math.exp(-m.e * (max(z, 0.0) + math.log1p(math.exp(-abs(z)))))
         assert od == pytest.approx(r.od, rel=1e-6, abs=1e-9)
 
 
