@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from plateflow.operators.reports import pad_groups
 from plateflow.plans import reports
 from plateflow.session import PLATE_JOINS
 from plateflow.sources import tables
@@ -37,3 +38,10 @@ def test_results_and_layouts_are_shuffled_once_each(spark, folder):
     joined = reports.labelled_multiplex_results(spark, folder)
     assert _shuffles(joined) == 2
     assert sorted((r.well, r.value, r.label) for r in joined.collect()) == [("A1", "5.5", "Pt1T1"), ("A2", "< 2", "Pt2T1")]
+
+
+def test_groups_without_cells_are_padded(spark):
+    cells = spark.createDataFrame([(1, 2, "5"), (1, None, "6")], "plate_id long, patient int, t1 string")
+    groups = spark.createDataFrame([(1, 2), (3, 1)], "plate_id long, roster int")
+    out = pad_groups(cells, ["plate_id"], "roster", groups).collect()
+    assert sorted(map(tuple, out), key=str) == [(1, 1, None), (1, 2, "5"), (1, None, "6"), (3, 1, None)]
