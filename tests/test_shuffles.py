@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from plateflow.operators.reports import pad_groups
-from plateflow.plans import reports
+from plateflow.plans import cohort, reports
 from plateflow.session import PLATE_JOINS
 from plateflow.sources import tables
 
@@ -45,3 +45,13 @@ def test_groups_without_cells_are_padded(spark):
     groups = spark.createDataFrame([(1, 2), (3, 1)], "plate_id long, roster int")
     out = pad_groups(cells, ["plate_id"], "roster", groups).collect()
     assert sorted(map(tuple, out), key=str) == [(1, 1, None), (1, 2, "5"), (1, None, "6"), (3, 1, None)]
+
+
+def test_panels_side_by_side_read_the_report_once(spark, monkeypatch):
+    report = spark.createDataFrame([(1, 7, "IL-6", "5", None, None, None), (1, 8, "CRP", "6", None, None, None)],
+                                   "plate_id long, patient int, analyte string, t1 string, t2 string, t3 string, t4 string")
+    monkeypatch.setattr(cohort, "multiplex_report", lambda *_: report)
+    out = cohort.analytes_side_by_side(spark, "")
+    assert "Join" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {r.patient: [(b.analyte, b.t1) for b in r.blocks] for r in out.collect()} == {
+        7: [("CRP", None), ("IL-6", "5")], 8: [("CRP", "6"), ("IL-6", None)]}
