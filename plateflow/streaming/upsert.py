@@ -31,7 +31,7 @@ def _version() -> Column:
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """The winning row of every key."""
-    won = rows.groupBy(*KEY).agg(F.max(_version()).alias("won"))
+    won = rows.repartition("plate_id").groupBy(*KEY).agg(F.max(_version()).alias("won"))
     return won.select(*KEY, "won.*").select(*COLUMNS)
 
 
@@ -55,11 +55,12 @@ def upsert_results(spark: SparkSession, target: str, arrivals: DataFrame) -> Non
     stored = _stored(spark, target).where(F.col("plates").isin(touched))
     both = (stored.withColumn("arrives", F.lit(False))
             .unionByName(arriving.withColumn("arrives", F.lit(True))))
-    versions = both.groupBy("plates", *KEY).agg(
+    # Dealt out once, by the ranges that the rows are stored under.
+    versions = both.repartition("plates").groupBy("plates", *KEY).agg(
         F.max(F.when(F.col("arrives"), _version())).alias("new"),
         F.max(F.when(~F.col("arrives"), _version())).alias("old"))
     later = versions.where("new is not null and (old is null or new > old)")
-    (later.select(*KEY, "plates", "new.*").select(*COLUMNS, "plates").repartition("plates")
+    (later.select(*KEY, "plates", "new.*").select(*COLUMNS, "plates")
      .write.mode("append").partitionBy("plates").parquet(target))
 
 
