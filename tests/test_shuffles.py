@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from plateflow.operators.reports import pad_groups
-from plateflow.plans import cohort, reports
+from plateflow.plans import cohort, inventory, multiplex, reports
 from plateflow.session import PLATE_JOINS
 from plateflow.sources import tables
+from plateflow.streaming import ingest, report
 
 # Made up for the tests: one plate with a repeated result.
 CELLS = ", ".join(f"c{j} string" for j in range(1, 13))
@@ -21,6 +26,9 @@ def folder(spark, tmp_path):
     write("plate_layouts", [(1, "A", "Pt1T1", "Pt2T1", *[None] * 10)], f"plate_id long, row string, {CELLS}")
     write("multiplex_results", [(1, "1(1,A1)", "Unknown1", "IL-6", "5.5", 90)] * 2 + [(1, "2(1,A2)", "Unknown2", "IL-6", "< 2", 90)],
           "plate_id long, location string, sample string, analyte string, value string, total_events int")
+    write("assay_plates", [(1, "/x/GT#1.xlsx", "multiplex", "IL-6", dt.datetime(2025, 1, 1), None, None, 1.0)],
+          "plate_id long, file_path string, assay string, panel string, run_at timestamp, start_conc double, "
+          "standard_dilution double, sample_dilution double")
     before = {k: spark.conf.get(k) for k in (PLATE_JOINS, "spark.sql.autoBroadcastJoinThreshold")}
     spark.conf.set(PLATE_JOINS, "true")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -33,6 +41,12 @@ def _shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def _keys(df) -> set[str]:
+    """The columns that rows are dealt out by, for every shuffle of the plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)}
+
+
 def test_results_and_layouts_are_shuffled_once_each(spark, folder):
     assert _shuffles(tables.multiplex_results(spark, folder)) == 1
     joined = reports.labelled_multiplex_results(spark, folder)
@@ -55,3 +69,12 @@ def test_panels_side_by_side_read_the_report_once(spark, monkeypatch):
     assert "Join" not in out._jdf.queryExecution().executedPlan().toString()
     assert {r.patient: [(b.analyte, b.t1) for b in r.blocks] for r in out.collect()} == {
         7: [("CRP", None), ("IL-6", "5")], 8: [("CRP", "6"), ("IL-6", None)]}
+
+
+def test_stream_keys_are_made_after_the_shuffle(spark, folder):
+    rows = tables.read_table(spark, folder, "multiplex_results")
+    new = ingest.new_rows(rows, "", 0)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    _, shuffled = plan.split("Exchange hashpartitioning")
+    assert "row_key" not in shuffled and "sha2" not in shuffled
+    assert [len(r.row_key) for r in new.collect()] == [32, 32]
