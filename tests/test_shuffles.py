@@ -71,6 +71,13 @@ def test_panels_side_by_side_read_the_report_once(spark, monkeypatch):
         7: [("CRP", None), ("IL-6", "5")], 8: [("CRP", "6"), ("IL-6", None)]}
 
 
+def test_multiplex_report_deals_rows_out_by_plate_only(spark, folder):
+    out = reports.multiplex_report(spark, folder)
+    assert _keys(out) == {"plate_id"}
+    rows = {r.patient: (r.name, r.t1) for r in out.collect()}
+    assert len(rows) == 106 and rows[1] == ("IL-6", "5.5") and rows[2] == ("IL-6", "< 2") and rows[3] == (None, None)
+
+
 def test_stream_keys_are_made_after_the_shuffle(spark, folder):
     rows = tables.read_table(spark, folder, "multiplex_results")
     new = ingest.new_rows(rows, "", 0)
