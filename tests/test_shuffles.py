@@ -85,3 +85,9 @@ def test_stream_keys_are_made_after_the_shuffle(spark, folder):
     _, shuffled = plan.split("Exchange hashpartitioning")
     assert "row_key" not in shuffled and "sha2" not in shuffled
     assert [len(r.row_key) for r in new.collect()] == [32, 32]
+
+
+def test_streamed_report_deals_rows_out_by_plate_only(spark, folder):
+    landed = tables.table_path(folder, "multiplex_results")
+    spark.read.parquet(landed).withColumn("loaded_at", F.lit(dt.datetime(2025, 1, 1))).write.parquet(f"{folder}/landed")
+    assert _keys(report.touched_report(spark, folder, f"{folder}/landed", spark.read.parquet(landed))) == {"plate_id"}
