@@ -91,3 +91,9 @@ def test_streamed_report_deals_rows_out_by_plate_only(spark, folder):
     landed = tables.table_path(folder, "multiplex_results")
     spark.read.parquet(landed).withColumn("loaded_at", F.lit(dt.datetime(2025, 1, 1))).write.parquet(f"{folder}/landed")
     assert _keys(report.touched_report(spark, folder, f"{folder}/landed", spark.read.parquet(landed))) == {"plate_id"}
+
+
+def test_correlation_and_quantiles_shuffle_results_by_plate(spark, folder):
+    for job in (multiplex.analyte_correlation, multiplex.analyte_concentration_quantiles):
+        keys = _keys(job(spark, folder))
+        assert "plate_id" in keys and len(keys) == 2    # by plate, then the sums by analyte
