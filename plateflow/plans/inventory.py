@@ -44,7 +44,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str, lag_days: int = LATE_LAG
     lag = F.lit(lag_days * 86_400_000_000)
 
     def per_plate(name: str) -> DataFrame:
-        rows = tables.distinct_rows(tables.read_table(spark, tables_dir, name))
+        rows = tables.plate_rows(tables.read_table(spark, tables_dir, name))
         late = (F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("run_at"))) > lag
         return (rows.select("plate_id", "loaded_at").join(run, "plate_id", "inner")
                 .groupBy("plate_id")

@@ -97,3 +97,13 @@ def test_correlation_and_quantiles_shuffle_results_by_plate(spark, folder):
     for job in (multiplex.analyte_correlation, multiplex.analyte_concentration_quantiles):
         keys = _keys(job(spark, folder))
         assert "plate_id" in keys and len(keys) == 2    # by plate, then the sums by analyte
+
+
+def test_late_arrivals_shuffle_by_plate_only(spark, folder):
+    at = "plate_id long, loaded_at timestamp"
+    late = [(1, dt.datetime(2025, 2, 1))] * 2
+    for name in ("plate_reads", "multiplex_results"):
+        spark.createDataFrame(late, at).write.mode("overwrite").parquet(tables.table_path(folder, name))
+    out = inventory.late_arrivals(spark, folder)
+    assert _keys(out) == {"plate_id"}
+    assert sorted((r.source, r.late_rows, r.rows) for r in out.collect()) == [("multiplex_results", 1, 1), ("plate_reads", 1, 1)]
