@@ -18,13 +18,14 @@ formulas).
 
 from __future__ import annotations
 
+import functools
 import io
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -40,8 +41,13 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"^([A-Z]+)(\d+)$")
+# Cells that a task holds at once, but for those of one workbook.
+_CELLS_AT_ONCE = 20_000
+_CELL_TYPES = {"path": pa.string(), "sheet": pa.string(), "row_idx": pa.int32(), "col_idx": pa.int32(),
+               "text": pa.string()}
 
 
+@functools.cache
 def column_number(letters: str) -> int:
     """``A`` is 1, ``Z`` 26, ``AA`` 27."""
     n = 0
@@ -111,13 +117,23 @@ def parse_workbooks(files: DataFrame, sheets: Sequence[str] | None = None) -> Da
     schema). Each task parses the files it holds; ``sheets`` limits the sheets read."""
     wanted = None if sheets is None else list(sheets)
 
-    def parse(batches):
-        for pdf in batches:
-            rows = [cell for p, c in zip(pdf["path"], pdf["content"])
-                    for cell in workbook_cells(p, bytes(c), wanted)]
-            yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells: list[tuple] = []
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                cells += workbook_cells(path.as_py(), content.as_py(), wanted)
+                if len(cells) >= _CELLS_AT_ONCE:
+                    yield _cell_batch(cells)
+                    cells = []
+        if cells:
+            yield _cell_batch(cells)
 
-    return files.select("path", "content").mapInPandas(parse, CELL_SCHEMA)
+    return files.select("path", "content").mapInArrow(parse, CELL_SCHEMA)
+
+
+def _cell_batch(cells: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*cells), _CELL_TYPES.values())],
+                                      list(_CELL_TYPES))
 
 
 def ingest_workbooks(files: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
