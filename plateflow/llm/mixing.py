@@ -114,6 +114,16 @@ def _round_blocks(units: DataFrame, blocks: Column, seed: int) -> DataFrame:
             .select(*PLAN, "settled.done", "settled.open"))
 
 
+def _with_ratio(strata: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Strata with the ratio of their source, its ``whole`` copies and the probability ``p`` of one more."""
+    ratio = F.col("ratio")
+    # A ratio that is whole but for rounding errors leaves nothing to draw.
+    whole = F.when(F.abs(ratio - F.round(ratio)) < 1e-9, F.round(ratio)).otherwise(F.floor(ratio)).cast("int")
+    same = F.col("s.source").eqNullSafe(F.col("r.source")) & (F.col("s.stratum") == F.col("r.stratum"))
+    return (strata.alias("s").join(ratios.alias("r"), same)
+            .select("s.*", "ratio", whole.alias("whole"), F.greatest(F.lit(0.0), ratio - whole).alias("p")))
+
+
 def _strata(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """Documents of each source and stratum, and the words in the source's shorter strata."""
     below = (Window.partitionBy("source").orderBy("stratum")
@@ -166,18 +176,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3
               .select("d.doc_id", "d.source", "d.size", "t.source_size", "t.target", F.lit(0).alias("copies")))
     # One row for each stratum: at most 21, since a size has at most 63 bits.
     largest = strata.groupBy("stratum").agg(F.max("n_docs").alias("n")).orderBy(F.desc("stratum")).collect()
+    used = None
     for stratum, most_docs in largest:
-        plan, ratio = strata.where(F.col("stratum") == stratum), F.col("ratio")
-        # A ratio that is whole but for rounding errors leaves nothing to draw.
-        whole = F.when(F.abs(ratio - F.round(ratio)) < 1e-9, F.round(ratio)).otherwise(F.floor(ratio))
-        plan = (plan.alias("s").join(ratios.alias("r"), F.col("s.source").eqNullSafe(F.col("r.source")))
-                .select("s.*", "ratio", whole.cast("int").alias("whole")))
-        planned = (sized.where((F.col("stratum") == stratum) & (F.col("size") > 0)).alias("d")
-                   .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-                   .select("d.doc_id", "d.size", *[f"p.{c}" for c in PLAN])
-                   .withColumn("p", F.greatest(F.lit(0.0), ratio - F.col("whole"))))
-        parts = [planned.where("p = 0").select(*columns, F.col("whole").alias("copies"))]
-        units = planned.where("p > 0").select(*PLAN, F.struct(
+        own = ratios.withColumn("stratum", F.lit(stratum))
+        used = own if used is None else used.unionByName(own)
+        plan = _with_ratio(strata.where(F.col("stratum") == stratum), own).where("p > 0")
+        units = (sized.where((F.col("stratum") == stratum) & (F.col("size") > 0)).alias("d")
+                 .join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+                 .select("d.doc_id", "d.size", *[f"p.{c}" for c in PLAN], "p.p"))
+        parts = []
+        units = units.select(*PLAN, F.struct(
             F.xxhash64("doc_id", F.lit(seed)).alias("draw"), F.col("doc_id").cast("long").alias("doc_id"),
             F.col("size"), F.col("p")).cast(UNIT).alias("unit"))
         for level in range(1, max(1, math.ceil(math.log(max(most_docs, 2), BLOCK))) + 1):
@@ -194,6 +202,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3
         ratios = tables.keep_table(
             ratios.alias("r").join(last.alias("l"), F.col("r.source").eqNullSafe(F.col("l.source")), "left")
             .select("r.source", F.coalesce("l.next_ratio", "r.ratio").alias("ratio")), "mixing")
+    if used is not None:
+        # Documents taken a whole number of times: all strata at once, so that the plan stays small.
+        same = F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.stratum") == F.col("p.stratum"))
+        result = result.unionByName(
+            sized.where("size > 0").alias("d").join(_with_ratio(strata, used).where("p = 0").alias("p"), same)
+            .select("d.doc_id", "d.source", "d.size", "p.source_size", "p.target", F.col("p.whole").alias("copies")))
     return result.withColumn("taken", F.col("copies") * F.col("size"))
 
 

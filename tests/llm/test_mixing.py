@@ -74,3 +74,11 @@ def test_odd_documents(odd_documents, no_documents):
     assert len(rows) == odd_documents.count()
     assert all(r.taken == 0 for r in rows if r.doc_id in (1, 2, 3))
     assert mix(no_documents).count() == 0
+
+
+def test_the_plan_of_the_mix_stays_small(spark):
+    """Many strata of document sizes share one join for the documents that need no draw."""
+    docs = spark.createDataFrame([(i, "w " * 8 ** (i % 5), "ab"[i % 2]) for i in range(40)],
+                                 "doc_id long, text string, source string")
+    plan = mix(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") <= 3
