@@ -40,8 +40,10 @@ SCHEMA = "doc_id long, item_id long, first_word int, cosine double, common doubl
 def _number(word: str) -> int:
     """A number from 1 for a word whatever its case and punctuation, 0 for punctuation alone.
     Symbols that stand alone, as in formulas, are words."""
-    plain = ("".join(filter(str.isalnum, word.casefold()))
-             or "".join(c for c in word if unicodedata.category(c)[0] == "S"))
+    plain = word.casefold()
+    if not plain.isalnum():
+        plain = ("".join(filter(str.isalnum, plain))
+                 or "".join(c for c in word if unicodedata.category(c)[0] == "S"))
     return 1 + xxhash.xxh3_64_intdigest(plain.encode()) % 0xFFFF if plain else 0
 
 
@@ -85,6 +87,22 @@ def _padded(terms: np.ndarray, step: int) -> np.ndarray:
     return np.pad(terms, (0, -len(terms) % step), "edge").astype(np.intp)
 
 
+#: Rows of terms that are added up at a time, few enough to stay in a processor's cache.
+ROWS = 256
+
+
+def term_sums(vectors: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The sum of the vectors, one row of ``vectors`` for each term, of every row of ``terms``."""
+    out = np.empty((len(terms), vectors.shape[1]), np.float32)
+    for at in range(0, len(terms), ROWS):
+        first, *others = terms[at:at + ROWS].T
+        total = vectors.take(first, axis=0)
+        for other in others:
+            total += vectors.take(other, axis=0)
+        out[at:at + ROWS] = total
+    return out
+
+
 def term_weights(numbered: DataFrame) -> np.ndarray:
     """Inverse document frequency of the hashed words, over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -113,11 +131,11 @@ def projection(numbered: DataFrame, idf: np.ndarray, seed: int = 0) -> np.ndarra
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros((DIMENSIONS, TERMS))
-        weighted = trial * idf
+        weighted = (trial * idf).T.copy()
         for batch in batches:
             for words, _, at in _slabs(batch):
                 terms = _padded(words[at:at + SLAB] % TERMS, PASSAGE)
-                y = np.stack([row.take(terms).reshape(-1, PASSAGE).sum(1) for row in weighted])
+                y = term_sums(weighted, terms.reshape(-1, PASSAGE)).T.copy()
                 # Passages count alike: the squared length of y estimates that of its row of A.
                 y *= DIMENSIONS / np.maximum((y * y).sum(0), 1e-12)
                 for row, own in zip(total, y):
@@ -210,12 +228,15 @@ class Items:
             starts = np.append(np.arange(0, last + 1, step), last)  # the last window ends at the last word
             windows = np.concatenate([total[:, size::step] - total[:, :last + 1:step],
                                       total[:, -1:] - total[:, last:last + 1]], 1)
-            cosine = vectors @ windows / np.maximum(np.sqrt(np.einsum("ij,ij->j", windows, windows)), 1e-12)
-            piece, at = np.nonzero(cosine >= (CLOSE_SHORT if window < 24 else CLOSE))
+            product = vectors @ windows
+            lengths = np.maximum(np.sqrt(np.einsum("ij,ij->j", windows, windows)), 1e-12)
+            close = product >= (CLOSE_SHORT if window < 24 else CLOSE) * lengths
+            piece, at = np.divmod(np.flatnonzero(close), len(starts))
+            cosine = product[piece, at] / lengths[at]
             item, place = pieces[piece].T
             ends = [*(np.flatnonzero(np.diff(item)) + 1), len(item)] if len(item) else []
             for a, b in zip([0, *ends], ends):
-                yield items[item[a]], window, starts[at[a:b]] * STEP, place[a:b], cosine[piece[a:b], at[a:b]]
+                yield items[item[a]], window, starts[at[a:b]] * STEP, place[a:b], cosine[a:b]
 
 
 def _pieces(length: int, window: int) -> list[int]:
