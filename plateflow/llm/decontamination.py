@@ -11,11 +11,14 @@ sentence, has to be there as well.
 
 from __future__ import annotations
 
+import string
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,14 +59,37 @@ def word_numbers(text: str) -> np.ndarray:
     return numbers[numbers > 0]
 
 
+#: Texts that are split at a time.
+TEXTS = 1000
+
+
+def all_numbers(texts: pa.StringArray) -> Iterator[np.ndarray]:
+    """The numbers of each text's words, 0 for punctuation alone. Each different word is numbered once
+    for ``TEXTS`` texts, and plain ASCII words, the bulk, all together."""
+    for at in range(0, len(texts), TEXTS):
+        part = pc.utf8_trim_whitespace(texts.slice(at, TEXTS))
+        split = pc.utf8_split_whitespace(part)
+        words = split.flatten().dictionary_encode()
+        plain = pc.ascii_trim(pc.ascii_lower(words.dictionary), string.punctuation)
+        simple = pc.ascii_is_alnum(plain)
+        numbers, chosen = np.zeros(len(plain), np.uint16), simple.to_numpy(zero_copy_only=False)
+        listed = plain.filter(simple).to_numpy(zero_copy_only=False).tolist()
+        numbers[chosen] = 1 + np.fromiter(map(xxhash.xxh3_64_intdigest, listed), np.uint64, len(listed)) % np.uint64(0xFFFF)
+        others = words.dictionary.filter(pc.invert(simple)).to_numpy(zero_copy_only=False).tolist()
+        numbers[~chosen] = _NUMBERS.array(others, np.uint16)
+        numbers = numbers[words.indices.to_numpy()]
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        for start, end, size in zip([0, *ends], ends, pc.binary_length(part).to_pylist()):
+            yield numbers[start:end] if size else numbers[:0]
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """``doc_id, words, gaps``: two bytes for each word, which the later passes read instead of
     text, and before which of these words punctuation stands alone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, gaps = [], []
-            for text in batch.column("text"):
-                numbers = _NUMBERS.array(text.as_py().split(), np.uint16)
+            for numbers in all_numbers(batch.column("text")):
                 alone = np.flatnonzero(numbers == 0)
                 words.append(numbers[numbers > 0].tobytes())
                 gaps.append((alone - np.arange(len(alone))).astype(np.int32).tobytes())
@@ -174,10 +200,16 @@ def _unit(x: np.ndarray) -> np.ndarray:
 COMPARED = 1 << 18
 
 
+@lru_cache(maxsize=ITEMS)
+def _distinct(words: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of an item, sorted, and how often each occurs."""
+    return np.unique(np.frombuffer(words, np.uint16), return_counts=True)
+
+
 def may_hold(item: np.ndarray, words: np.ndarray, low: np.ndarray, high: np.ndarray, least: float) -> np.ndarray:
     """Whether each range of ``words`` has the ``least`` share of the item's words, in any order:
     no range that has them in order is left out."""
-    distinct, counts = np.unique(item, return_counts=True)
+    distinct, counts = _distinct(item.astype(np.uint16).tobytes())
     place = np.full(1 << 16, len(distinct), np.int32)
     place[distinct] = np.arange(len(distinct))
     span = int((high - low).max())
@@ -198,7 +230,7 @@ class Items:
     length."""
 
     def __init__(self, rows: list[tuple[int, str]], vectors: np.ndarray):
-        self.vectors = vectors
+        self.rows = vectors.T.copy()
         self.by_window: dict[int, tuple] = {}
         kept: dict[int, list] = {}
         for item_id, text in rows:
@@ -218,9 +250,7 @@ class Items:
         a piece of an item."""
         terms = _padded(words % TERMS, STEP)
         total = np.zeros((DIMENSIONS, len(terms) // STEP + 1), np.float32)
-        for row, vector in zip(total, self.vectors):
-            each = vector.take(terms)
-            np.cumsum(each[0::STEP] + each[1::STEP] + each[2::STEP] + each[3::STEP], out=row[1:])
+        np.cumsum(term_sums(self.rows, terms.reshape(-1, STEP)).T, axis=1, out=total[:, 1:])
         for window, (items, pieces, vectors) in self.by_window.items():
             size = min(window // STEP, total.shape[1] - 1)
             step = max(1, window // 4 // STEP)

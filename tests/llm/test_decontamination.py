@@ -6,9 +6,12 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 from conftest import prose
 
-from plateflow.llm.decontamination import DIMENSIONS, TERMS, Items, common_words, find_benchmark, word_numbers
+from plateflow.llm import decontamination
+from plateflow.llm.decontamination import (DIMENSIONS, TERMS, Items, all_numbers, common_words, find_benchmark,
+                                           word_numbers)
 
 
 def test_common_words_against_brute_force():
@@ -24,6 +27,19 @@ def test_common_words_against_brute_force():
         assert common_words(np.array(a, int), np.array(b, int)) == longest
 
 
+def test_words_are_numbered_together(monkeypatch):
+    texts = ["", " \n ", "The cat, the CAT. x y ", "a . b - c", "don't “The” straße\u2003世界 \x00", "+ = ... 1.2"] * 3
+    expected = [word_numbers(t).tolist() for t in texts]
+    assert [n[n > 0].tolist() for n in all_numbers(pa.array(texts))] == expected
+    assert [n.tolist().count(0) for n in all_numbers(pa.array(texts))] == [0, 0, 0, 2, 1, 1] * 3
+
+    def one_by_one(word):
+        raise AssertionError(word)
+
+    monkeypatch.setattr(decontamination, "_NUMBERS", decontamination.Remembered(one_by_one))
+    assert len(next(all_numbers(pa.array(["Plain words, numbered (all) together."])))) == 5
+
+
 def test_planted_items(spark):
     r = random.Random(6)
     items = [(i, prose(900 + i, r.randint(16, 70)) + ".") for i in range(40)]
