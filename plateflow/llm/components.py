@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from plateflow.llm import tables
 
+#: Links of a task. Each step shuffles several times, and every task leaves files each time: a few
+#: links in each of many tasks would take far more disk than the links themselves.
+LINKS = 200_000
+
 
 def _to_smallest(links: DataFrame) -> DataFrame:
     """``u, v, low``: each link with the smallest node next to ``u``, or ``u`` itself."""
@@ -24,17 +28,19 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = tables.keep_table(links.where("u != v").select(F.greatest("u", "v").alias("u"),
                                                            F.least("u", "v").alias("v")).distinct(), "components")
-    state = None
+    state, size = None, links.count()
     while True:
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        tasks = 1 + 2 * size // LINKS
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).coalesce(tasks)
         large = _to_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        large = large.where("u != v").distinct()
-        small = _to_smallest(large)
+        large = large.where("u != v").coalesce(tasks).distinct().coalesce(tasks)
+        small = _to_smallest(large).coalesce(tasks)
         links = tables.keep_table(small.select("u", F.col("low").alias("v"))
                                   .unionByName(small.select(F.col("v").alias("u"), F.col("low").alias("v")))
-                                  .where("u != v").distinct(), "components")
+                                  .where("u != v").coalesce(tasks).distinct().coalesce(tasks), "components")
         before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break
+        size = state[0]
     return (links.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))

@@ -35,6 +35,11 @@ def test_components(spark):
     assert components(spark.createDataFrame([], "u long, v long")).count() == 0
 
 
+def test_a_small_graph_stays_in_few_files(spark):
+    links = spark.createDataFrame([(i, i + i % 7 + 1) for i in range(0, 4000, 9)], "u long, v long")
+    assert len(components(links).inputFiles()) == 1
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     r = np.random.default_rng(4)
     agreed = expected = 0.0
